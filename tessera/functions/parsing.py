@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 # Accepted shapes: an optionally signed run of ASCII digits; the same with an
 # optional fractional part; the decimal form with surrounding white space.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+MINUS_INTEGER_PATTERN = r"^-?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 PADDED_DECIMAL_PATTERN = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$"
 
 
-def parse_long(text: Column) -> Column:
+def parse_long(text: Column, pattern: str = INTEGER_PATTERN) -> Column:
     """Signed 64-bit integer from text of digits with an optional sign; else null.
 
+    ``pattern`` narrows the accepted shape (for example no '+' sign).
     Values beyond the 64-bit range are null as well.
     """
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
+    return F.when(text.rlike(pattern), text.try_cast("bigint"))
 
 
 def parse_decimal(text: Column) -> Column:

@@ -54,6 +54,10 @@ FROM (SELECT DISTINCT * FROM animals) a JOIN animal_classes c ON a.type = c.clas
 """
 
 
+# The windows-1251 animal file read back holds exactly the source rows.
+ANIMALS_BAG_SQL = "SELECT * FROM animals"
+
+
 class TraitVectors:
     """Animals with all 16 traits as a vector; incomplete animals as the rejected output."""
 

@@ -32,11 +32,34 @@ def name_records_from_lines(spark: SparkSession, root: str) -> DataFrame:
     return header_records(read_table(spark, root, "name_file_lines"))
 
 
-def name_records_filter(spark: SparkSession, root: str, name: str = "Anna", min_count: int = 100) -> DataFrame:
+def name_records_filter(spark: SparkSession, root: str, name: str = "Dorirtul", min_count: int = 100) -> DataFrame:
     """Records of one exact name whose Count exceeds ``min_count``."""
     return filter_records(name_records_from_lines(spark, root), name, min_count).kept
 
 
+NAME_RECORDS_FILTER_SQL = """
+SELECT line_no, 'Dorirtul' AS name, CAST(split_part(line, ',', 6) AS BIGINT) AS count
+FROM name_file_lines
+WHERE split_part(line, ',', 1) <> 'Id' AND split_part(line, ',', 2) = 'Dorirtul'
+  AND regexp_matches(split_part(line, ',', 6), '^-?[0-9]+$')
+  AND try_cast(split_part(line, ',', 6) AS BIGINT) > 100
+"""
+
+# The converted and re-read files hold exactly the source rows.
+NAMES_CSV_TO_PARQUET_SQL = "SELECT id, name, year, gender, state, count FROM state_names"
+NATIONAL_CSV_TO_JSON_SQL = "SELECT id, name, year, gender, count FROM national_names"
+PASSENGERS_CSV_READ_SQL = """
+SELECT passenger_id, pclass, survived, nullif(name, '') AS name, nullif(sex, '') AS sex, nullif(age, '') AS age,
+  sibsp, parch, nullif(ticket, '') AS ticket, nullif(fare, '') AS fare, nullif(cabin, '') AS cabin,
+  nullif(embarked, '') AS embarked, nullif(homedest, '') AS homedest
+FROM passengers
+"""
+STREAM_STATE_TOTALS_SQL = """
+SELECT state, year, CAST(sum(count) AS BIGINT) AS births, count(id) AS n_rows
+FROM (SELECT DISTINCT id, state, year, count FROM state_names) WHERE state IS NOT NULL GROUP BY state, year
+"""
+
+
 class Validated(NamedTuple):
     flags: DataFrame
     clean: DataFrame

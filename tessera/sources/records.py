@@ -14,31 +14,40 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.parsing import parse_long
+from tessera.functions.parsing import MINUS_INTEGER_PATTERN, parse_long
 
 
-def header_records(lines: DataFrame, sep: str = ",") -> DataFrame:
+def first_line(lines: DataFrame, order: str = "line_no", text: str = "line") -> str | None:
+    """The text of the first line in ``order``: an ordered top-1, one short string to the driver."""
+    row = lines.orderBy(order).select(text).first()
+    return None if row is None else row[0]
+
+
+def header_records(lines: DataFrame, sep: str = ",", header: list[str] | None = None) -> DataFrame:
     """(line_no, line) rows as (line_no, record map<string,string>).
 
-    The header is found with one ordered top-1 (a scalar subquery), then
-    applied to every line in place: no join and no shuffle of the lines.
+    The header (taken from the first line unless given) becomes literal map
+    keys, so every line is converted in place: no join and no shuffle.
+    A header name listed twice keeps its last field, as a dict built from
+    pairs would; fields beyond the header are ignored and missing ones are
+    absent from the map.
     """
-    header = F.split(
-        lines.orderBy("line_no").limit(1).select("line").scalar(), F.lit(sep), -1
-    )
-    fields = F.split(F.col("line"), sep, -1)
-    n = F.least(F.size(fields), F.size(header))
-    # A header name listed twice keeps its last value, as a dict built from pairs would.
-    record = F.map_from_entries(
-        F.filter(
-            F.arrays_zip(F.slice(header, 1, n).alias("k"), F.slice(fields, 1, n).alias("v")),
-            lambda e, i: ~F.array_contains(F.slice(header, i + 2, F.greatest(n - i - 1, F.lit(0))), e["k"]),
-        )
-    )
-    return (
-        lines.where(F.get(fields, 0) != F.get(header, 0))
-        .select("line_no", record.alias("record"))
-    )
+    if header is None:
+        text = first_line(lines)
+        if text is None:
+            return lines.select("line_no", F.create_map().cast("map<string,string>").alias("record")).limit(0)
+        header = text.split(sep)
+    fields = F.split(F.col("line"), _quote(sep), -1)
+    last_position = {name: i for i, name in enumerate(header)}
+    entries = []
+    for name, i in sorted(last_position.items(), key=lambda kv: kv[1]):
+        entries += [F.lit(name), F.get(fields, i)]
+    record = F.map_filter(F.create_map(*entries), lambda k, v: v.isNotNull())
+    return lines.where(F.get(fields, 0) != F.lit(header[0])).select("line_no", record.alias("record"))
+
+
+def _quote(sep: str) -> str:
+    return "".join(ch if ch.isalnum() else "\\" + ch for ch in sep)
 
 
 class FilteredRecords(NamedTuple):
@@ -55,7 +64,7 @@ def filter_records(records: DataFrame, name: str, min_count: int) -> FilteredRec
     of_name = records.where(F.try_element_at(F.col("record"), F.lit("Name")) == name).select(
         "line_no",
         F.lit(name).alias("name"),
-        parse_long(F.try_element_at(F.col("record"), F.lit("Count"))).alias("count"),
+        parse_long(F.try_element_at(F.col("record"), F.lit("Count")), MINUS_INTEGER_PATTERN).alias("count"),
     )
     return FilteredRecords(
         kept=of_name.where(F.col("count") > min_count),
