@@ -23,7 +23,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.ml.stages import accuracy_table, materialize
+from tessera.ml.stages import accuracy_table, materialize, one_row
 from tessera.sources.tables import once_per_id, read_table
 
 # The 16 trait columns, in the order they enter every feature vector.
@@ -203,7 +203,7 @@ def animal_type_one_vs_rest(spark: SparkSession, root: str) -> DataFrame:
         model = fit_one_vs_rest(labelled)
         report = accuracy_table(model.transform(labelled), "label").select(
             "n_rows", F.lit(len(model.models)).alias("n_models"), "accuracy", "error")
-        return materialize(report)
+        return one_row(report)
     finally:
         labelled.unpersist()
 
@@ -225,7 +225,7 @@ def eatable_svm(spark: SparkSession, root: str) -> DataFrame:
             F.try_divide(F.count_if((y == 0) & (p == 0.0)), F.count_if(y == 0)).alias("tnr"),
         ).select("n_rows", "accuracy", (F.lit(1.0) - F.col("accuracy")).alias("error"),
                  ((F.col("tpr") + F.col("tnr")) / 2).alias("auc"))
-        return materialize(report)
+        return one_row(report)
     finally:
         vectors.unpersist()
 
@@ -234,7 +234,7 @@ def eatable_tree(spark: SparkSession, root: str) -> DataFrame:
     vectors = TraitVectors(spark, root).valid.persist()
     try:
         model = DecisionTreeClassifier(labelCol="eatable", featuresCol="features", maxDepth=5, seed=SEED).fit(vectors)
-        return materialize(accuracy_table(model.transform(vectors), "eatable"))
+        return one_row(accuracy_table(model.transform(vectors), "eatable"))
     finally:
         vectors.unpersist()
 
@@ -250,7 +250,7 @@ def eatable_perceptron(spark: SparkSession, root: str) -> DataFrame:
                                                maxIter=200, seed=SEED, blockSize=10).fit(vectors)
         report = accuracy_table(model.transform(vectors), "eatable").select(
             "n_rows", F.lit(model.weights.size).alias("n_weights"), "accuracy", "error")
-        return materialize(report)
+        return one_row(report)
     finally:
         vectors.unpersist()
 

@@ -32,7 +32,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.ml.stages import DropColumns, NullProfile, accuracy_table, materialize, null_profile
+from tessera.ml.stages import DropColumns, NullProfile, accuracy_table, null_profile, one_row
 from tessera.plans.passengers import NUMERIC_COLUMNS, TEXT_COLUMNS, passengers, typed_passengers
 
 LABEL = "survived"
@@ -254,11 +254,16 @@ def _train_report(spark: SparkSession, root: str, recipe: Recipe, key: str, valu
         report = _score(model, frame).select(
             F.lit(value).alias(key), F.lit("train").alias("split"), "n_rows", "accuracy", "error"
         )
-        return materialize(report)
+        return one_row(report)
     finally:
         frame.unpersist()
 
 
+def one_row_each(df: DataFrame) -> DataFrame:
+    """A small report frame (a few metric rows) computed now."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
 def recipe_missing_values(spark: SparkSession, root: str) -> DataFrame:
     """Tree on pclass, sibsp and parch when gaps are dropped, set to constants, or set to means."""
     cols = ["pclass", "sibsp", "parch"]
@@ -280,7 +285,7 @@ def recipe_missing_values(spark: SparkSession, root: str) -> DataFrame:
         out = reports[0]
         for r in reports[1:]:
             out = out.unionByName(r)
-        return materialize(out)
+        return one_row_each(out)
     finally:
         typed.unpersist()
 
@@ -322,7 +327,7 @@ def _holdout_report(spark: SparkSession, root: str, recipe: Recipe, name: str) -
         report = _score(model, test).select(
             F.lit(name).alias("recipe"), F.lit("test").alias("split"), "n_rows", "accuracy", "error"
         )
-        return materialize(report)
+        return one_row(report)
     finally:
         frame.unpersist()
 

@@ -74,6 +74,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def one_row(df: DataFrame) -> DataFrame:
+    """Compute a one-row aggregate (metrics, counts) now and return it as a small frame.
+
+    Model scores are computed while the training data is still cached, so
+    the report does not re-run the model after the cache is released.
+    """
+    return df.sparkSession.createDataFrame([df.first()], df.schema)
+
+
 def accuracy_table(predictions: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:
     """n_rows, accuracy and error = 1 - accuracy of a scored frame, as one aggregate."""
     right = (F.col(label).cast("double") == F.col(prediction).cast("double")).cast("double")
