@@ -7,7 +7,7 @@ from pyspark.ml import Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.scratch import shared_root
@@ -47,11 +47,11 @@ def null_profile(df: DataFrame, stage: str) -> DataFrame:
 
 
 class NullProfile(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Pass-through stage that records row and null counts of the data passing it.
+    """Pass-through stage that reports row and null counts of the data passing it.
 
-    The counts are gathered with ``DataFrame.observe`` while downstream
-    stages consume the rows, so the stage adds no extra pass; they are
-    available from :attr:`last_observation` once an action has run.
+    The rows leave the stage unchanged.  The report, one row per column as
+    :func:`null_profile` builds it, is kept in :attr:`last_profile` and runs
+    only when someone reads it, so an unread report costs nothing.
     """
 
     stage = Param(Params._dummy(), "stage", "name of the point being profiled", TypeConverters.toString)
@@ -61,11 +61,11 @@ class NullProfile(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         super().__init__()
         self._setDefault(stage="profile")
         self._set(**self._input_kwargs)
-        self.last_observation: Observation | None = None
+        self.last_profile: DataFrame | None = None
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        self.last_observation = Observation(self.getOrDefault(self.stage))
-        return dataset.observe(self.last_observation, *null_profile_exprs(dataset))
+        self.last_profile = null_profile(dataset, self.getOrDefault(self.stage))
+        return dataset
 
 
 def materialize(df: DataFrame) -> DataFrame:

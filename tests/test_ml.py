@@ -276,3 +276,16 @@ def test_max_abs_scaling(spark):
     want = np.where(m > 0, x / np.where(m > 0, m, 1), 0.0)
     got = animal_ml.max_abs_scale_traits(spark, SF).toPandas().set_index("animal_id").sort_index()
     np.testing.assert_allclose(np.stack(got["scaled"].apply(np.asarray).values), want, rtol=1e-12)
+
+
+def test_null_profile_stage_passes_rows_through(spark):
+    from pyspark.ml import Pipeline
+
+    from tessera.ml.stages import NullProfile
+
+    frame = pml.typed_frame(spark, SF)
+    stage = NullProfile(stage="typed")
+    out = Pipeline(stages=[stage]).fit(frame).transform(frame)
+    assert out.columns == frame.columns and out.count() == frame.count()
+    report = {r.column_name: r.n_nulls for r in stage.last_profile.collect()}
+    assert report == {r.column_name: r.n_nulls for r in pml.stage_null_profile(spark, SF).collect()}
