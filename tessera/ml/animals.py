@@ -111,7 +111,7 @@ def _distinct_points(points: DataFrame) -> DataFrame:
 
 def fit_kmeans(distinct_points: DataFrame, k: int, seed: int = SEED) -> KMeansModel:
     return KMeans(k=k, seed=seed, featuresCol="point", weightCol="weight", predictionCol="cluster",
-                  maxIter=100, tol=0.0).fit(distinct_points)
+                  maxIter=100).fit(distinct_points)
 
 
 def cluster_centres(model: KMeansModel) -> list[list[float]]:

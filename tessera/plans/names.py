@@ -256,19 +256,22 @@ SELECT 'by_state' AS report, state AS group_key, count(id) AS n_rows FROM base G
 def births_by_state_year_filled(spark: SparkSession, root: str) -> DataFrame:
     """Births for every (region, year) pair, zero where a region has no rows that year.
 
-    The grid is built without a join between regions and years: the sorted
-    list of distinct years is a scalar subquery (one small array, computed
-    once), and each region row explodes it.  The sums are then joined on
-    (state, year).
+    Only the sums need each id once.  The distinct regions and the sorted
+    list of distinct years need no de-duplication: the years are a scalar
+    subquery (one small array, computed once) that each region row
+    explodes, so the grid is built without a join between regions and
+    years.  The sums are then joined to the grid on (state, year).
     """
-    base = once_per_id(_state_names(spark, root).select("id", "state", "year", "count"), "id")
+    rows = _state_names(spark, root)
     sums = (
-        base.where(F.col("state").isNotNull())
+        once_per_id(rows.select("id", "state", "year", "count"), "id")
+        .where(F.col("state").isNotNull())
         .groupBy("state", "year")
         .agg(F.sum("count").alias("births"))
     )
-    all_years = base.select(F.array_sort(F.collect_set("year"))).scalar()
-    grid = sums.select("state").distinct().select("state", F.explode(all_years).alias("year"))
+    all_years = rows.select(F.array_sort(F.collect_set("year"))).scalar()
+    states = rows.where(F.col("state").isNotNull()).select("state").distinct()
+    grid = states.select("state", F.explode(all_years).alias("year"))
     return grid.join(sums, ["state", "year"], "left").select(
         "state", "year", F.coalesce(F.col("births"), F.lit(0)).cast("bigint").alias("births")
     )

@@ -31,8 +31,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def once_per_id(df: DataFrame, key: str) -> DataFrame:
     """Keep one row per key where rows sharing the key are known copies.
 
-    Deliveries repeat whole rows under the same id, so any survivor is the
-    row.  Filter before calling this: a filter on the row's own values treats
-    all copies alike and shrinks the shuffle by the key.
+    Deliveries repeat whole rows under the same id, so the distinct rows are
+    exactly one row per id.  ``distinct`` runs as a keys-only hash
+    aggregation with a map-side combine, where ``dropDuplicates([key])``
+    would keep ``first`` of every other column and fall back to sorting
+    both sides of the shuffle.  Select and filter before calling this: the
+    fewer columns, the smaller the shuffle, and a filter on the row's own
+    values treats all copies alike.
     """
-    return df.dropDuplicates([key])
+    if key not in df.columns:
+        raise ValueError(f"{key} is not a column of {df.columns}")
+    return df.distinct()
