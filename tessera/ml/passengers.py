@@ -167,8 +167,10 @@ def survival_pipeline(recipe: Recipe) -> Pipeline:
         stages.append(PCA(k=recipe.pca_k, inputCol=current, outputCol="components"))
         current = "components"
     if recipe.forest:
+        # Deep trees: more nodes per pass and cached node ids cut the number of passes over the data.
         model = RandomForestClassifier(labelCol=LABEL, featuresCol=current, numTrees=recipe.trees,
-                                       maxDepth=recipe.max_depth, seed=MODEL_SEED)
+                                       maxDepth=recipe.max_depth, seed=MODEL_SEED, maxMemoryInMB=1024,
+                                       cacheNodeIds=True)
     else:
         model = DecisionTreeClassifier(labelCol=LABEL, featuresCol=current, maxDepth=recipe.max_depth,
                                        seed=MODEL_SEED)

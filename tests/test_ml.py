@@ -289,3 +289,23 @@ def test_null_profile_stage_passes_rows_through(spark):
     assert out.columns == frame.columns and out.count() == frame.count()
     report = {r.column_name: r.n_nulls for r in stage.last_profile.collect()}
     assert report == {r.column_name: r.n_nulls for r in pml.stage_null_profile(spark, SF).collect()}
+
+
+def test_forest_beats_the_majority_on_held_out_rows(spark):
+    split = {r.passenger_id: r.split for r in pml.train_test_split(spark, SF).collect()}
+    labels = typed()["survived"]
+    test_labels = [labels[p] for p, s in split.items() if s == "test"]
+    row = pml.recipe_forest(spark, SF).first()
+    assert row.split == "test" and row.n_rows == len(test_labels)
+    assert row.accuracy > _majority(test_labels)
+
+
+def test_tuned_grid_has_one_winner(spark):
+    from .conftest import SMALL
+
+    rows = pml.recipe_tuned(spark, SMALL).collect()
+    assert sorted((r.num_features, r.pca_k) for r in rows) == [(100, 10), (100, 100), (1000, 10), (1000, 100)]
+    chosen = [r for r in rows if r.chosen]
+    assert len(chosen) == 1 and chosen[0].cv_accuracy == max(r.cv_accuracy for r in rows)
+    assert all((r.test_accuracy is None) == (not r.chosen) for r in rows)
+    assert abs(chosen[0].test_error - (1 - chosen[0].test_accuracy)) < 1e-12
