@@ -199,3 +199,44 @@ def read_passengers_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     df = read_delimited(spark, path, sep=";", text_columns=("age", "fare", "name", "ticket", "cabin", "homedest"))
     return cast_columns(df, PASSENGER_CSV_DDL)
+
+
+def partition_profile(spark: SparkSession, root: str, table: str = "state_names", key: str = "id") -> DataFrame:
+    """Rows and key range of every input partition of a table, to spot skewed splits.
+
+    The partition id is read where the rows are, so the report costs one
+    scan of the key column and a tiny aggregate.
+    """
+    return (
+        read_table(spark, root, table)
+        .select(F.spark_partition_id().alias("partition"), F.col(key).alias("key"))
+        .groupBy("partition")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.min("key").alias("min_key"), F.max("key").alias("max_key"))
+    )
+
+
+def cached_view_report(spark: SparkSession, root: str, gender: str = "F") -> DataFrame:
+    """Rows per year for one gender and rows per region over a cached SQL view.
+
+    The view is cached with CACHE TABLE, both reports are computed from it
+    and checkpointed, and UNCACHE TABLE releases it afterwards.
+    """
+    _state_names(spark, root).select("id", "gender", "year", "state").createOrReplaceTempView("region_rows")
+    spark.sql("CACHE TABLE region_rows")
+    try:
+        report = spark.sql(
+            "SELECT 'by_year' AS report, CAST(year AS STRING) AS group_key, count(*) AS n_rows "
+            "FROM region_rows WHERE gender = :gender GROUP BY year "
+            "UNION ALL SELECT 'by_state', state, count(*) FROM region_rows GROUP BY state",
+            args={"gender": gender},
+        )
+        return materialize(report)
+    finally:
+        spark.sql("UNCACHE TABLE IF EXISTS region_rows")
+
+
+CACHED_VIEW_REPORT_SQL = """
+SELECT 'by_year' AS report, CAST(year AS VARCHAR) AS group_key, count(*) AS n_rows
+FROM state_names WHERE gender = 'F' GROUP BY year
+UNION ALL SELECT 'by_state', state, count(*) FROM state_names GROUP BY state
+"""

@@ -37,6 +37,7 @@ CASES = [
     (name_files.dedupe_state_names, name_files.DEDUPE_STATE_NAMES_SQL, False),
     (name_files.compact_state_names, name_files.STATE_NAMES_BAG_SQL, False),
     (name_files.rebalance_state_names, name_files.STATE_NAMES_BAG_SQL, False),
+    (name_files.cached_view_report, name_files.CACHED_VIEW_REPORT_SQL, False),
     (payroll.payroll_lines_to_table, payroll.PAYROLL_LINES_TO_TABLE_SQL, False),
     (payroll.mean_salary_by_name, payroll.MEAN_SALARY_BY_NAME_SQL, False),
     (ints.int_lines_parse, ints.INT_LINES_PARSE_SQL, False),
@@ -93,3 +94,11 @@ def test_approx_distinct_names_within_five_percent(spark):
     assert got.keys() == exact.keys()
     for state, n in exact.items():
         assert abs(got[state] - n) <= 0.05 * n
+
+
+def test_partition_profile_covers_every_row(spark):
+    rows = name_files.partition_profile(spark, SF).collect()
+    total, lo, hi = duck(SF).sql("SELECT count(*), min(id), max(id) FROM state_names").fetchall()[0]
+    assert sum(r.n_rows for r in rows) == total
+    assert min(r.min_key for r in rows) == lo and max(r.max_key for r in rows) == hi
+    assert len({r.partition for r in rows}) == len(rows)
