@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.grouping import cogroup
 from tessera.sources.tables import once_per_id, read_table
 
 
@@ -70,28 +71,6 @@ def author_commit_lookup(spark: SparkSession, root: str, author: str = "merge-bo
 AUTHOR_COMMIT_LOOKUP_SQL = _JOINED_CTE + "SELECT commit_id, language, lines FROM j WHERE author = 'merge-bot'"
 
 
-def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: str, right_value: str) -> DataFrame:
-    """For every key on either side, the list of left values and the list of right values.
-
-    Both sides are tagged and unioned, then grouped once.  Values are
-    wrapped in a struct so nulls stay as null elements; a side without
-    rows for a key gives an empty list.
-    """
-    tagged = left.select(
-        key, F.struct(F.col(left_value).alias("v")).alias("l"), F.lit(None).cast(
-            f"struct<v:{dict(right.dtypes)[right_value]}>").alias("r")
-    ).unionByName(
-        right.select(
-            key,
-            F.lit(None).cast(f"struct<v:{dict(left.dtypes)[left_value]}>").alias("l"),
-            F.struct(F.col(right_value).alias("v")).alias("r"),
-        )
-    )
-    return tagged.groupBy(key).agg(
-        F.collect_list("l").alias("l"), F.collect_list("r").alias("r")
-    )
-
-
 def author_cogroup(spark: SparkSession, root: str) -> DataFrame:
     """Per author in either table: profile languages and ascending commit line counts."""
     grouped = cogroup(_developers(spark, root), _commits(spark, root, "author", "lines"), "author", "language", "lines")

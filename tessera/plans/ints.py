@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import parse_long
+from tessera.operators.stats import sigma_filter, summary_stats
 from tessera.scratch import fresh_path
 from tessera.sources.files import read_text, write_text
 from tessera.sources.tables import read_table
@@ -102,18 +103,6 @@ FROM v WHERE value % 2 = 0
 """
 
 
-def summary_stats(values: DataFrame, col: str = "value") -> DataFrame:
-    """Count, mean, min, max and population standard deviation in one pass."""
-    c = F.col(col)
-    return values.agg(
-        F.count(c).alias("n"),
-        F.avg(c).alias("mean"),
-        F.min(c).alias("min_value"),
-        F.max(c).alias("max_value"),
-        F.stddev_pop(c).alias("stddev_pop"),
-    )
-
-
 def int_summary_stats(spark: SparkSession, root: str) -> DataFrame:
     return summary_stats(_valid(spark, root))
 
@@ -124,18 +113,6 @@ SELECT count(value) AS n, avg(value) AS mean, min(value) AS min_value, max(value
 """
 
 
-def sigma_filter(values: DataFrame, col: str = "value", k: float = 3.0) -> DataFrame:
-    """Rows strictly within ``k`` population deviations of the mean, one round.
-
-    Mean and deviation are scalar subqueries over the same input: Spark
-    computes each once and inlines the value into the filter, with no join.
-    """
-    c = F.col(col)
-    mean = values.select(F.avg(c)).scalar()
-    sd = values.select(F.stddev_pop(c)).scalar()
-    return values.where(F.abs(c - mean) < F.lit(k) * sd)
-
-
 def sigma_filter_ints(spark: SparkSession, root: str) -> DataFrame:
     return sigma_filter(_valid(spark, root))
 

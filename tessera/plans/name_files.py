@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.ml.stages import materialize
+from tessera.operators.grouping import latest_per_key
+from tessera.operators.layout import compact_files, profile_partitions, rebalance_files
 from tessera.scratch import fresh_path
 from tessera.sources.files import cast_columns, convert_format, read_delimited
 from tessera.sources.records import filter_records, header_records
@@ -103,16 +105,13 @@ SELECT id, reason IS NULL AS valid, reason FROM (
 def latest_versions(rows: DataFrame, key=NAME_KEY, order=("loaded_at", "id")) -> DataFrame:
     """The row with the greatest (loaded_at, id) per key, rows with a null key column left out.
 
-    ``max`` over a struct ordered by (loaded_at, id) is a plain aggregate:
-    each task keeps one candidate per key before the shuffle, so a key with
-    many corrections costs no more than one with a single row.
+    A hash aggregate over a packed (loaded_at, id) order: each task keeps one
+    candidate per key before the shuffle, so a key with many corrections
+    costs no more than one with a single row, and nothing is sorted.
     """
-    value_cols = [c for c in rows.columns if c not in key and c not in order]
-    kept = rows
-    for k in key:
-        kept = kept.where(F.col(k).isNotNull())
-    best = kept.groupBy(*key).agg(F.max(F.struct(*order, *value_cols)).alias("best"))
-    return best.select(*key, *[F.col(f"best.{c}").alias(c) for c in (*order, *value_cols)])
+    time_col, id_col = order
+    values = tuple(c for c in rows.columns if c not in key and c not in order)
+    return latest_per_key(rows, tuple(key), time_col, id_col, values)
 
 
 def current_state_names(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -143,16 +142,6 @@ def dedupe_state_names(spark: SparkSession, root: str, path: str | None = None)
 DEDUPE_STATE_NAMES_SQL = "SELECT DISTINCT * FROM state_names"
 
 
-def compact_files(df: DataFrame, path: str, max_files: int) -> None:
-    """Rewrite ``df`` into at most ``max_files`` files without a shuffle (``coalesce``)."""
-    df.coalesce(max_files).write.mode("overwrite").parquet(path)
-
-
-def rebalance_files(df: DataFrame, path: str, files: int) -> None:
-    """Rewrite ``df`` into ``files`` files of even row counts (round-robin ``repartition``)."""
-    df.repartition(files).write.mode("overwrite").parquet(path)
-
-
 def compact_state_names(spark: SparkSession, root: str, max_files: int = 2, path: str | None = None) -> DataFrame:
     out = path or fresh_path(spark, "compact_state_names")
     compact_files(_state_names(spark, root), out, max_files)
@@ -202,17 +191,8 @@ def read_passengers_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def partition_profile(spark: SparkSession, root: str, table: str = "state_names", key: str = "id") -> DataFrame:
-    """Rows and key range of every input partition of a table, to spot skewed splits.
-
-    The partition id is read where the rows are, so the report costs one
-    scan of the key column and a tiny aggregate.
-    """
-    return (
-        read_table(spark, root, table)
-        .select(F.spark_partition_id().alias("partition"), F.col(key).alias("key"))
-        .groupBy("partition")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.min("key").alias("min_key"), F.max("key").alias("max_key"))
-    )
+    """Rows and key range of every input partition of a table, to spot skewed splits."""
+    return profile_partitions(read_table(spark, root, table), key)
 
 
 def cached_view_report(spark: SparkSession, root: str, gender: str = "F") -> DataFrame:

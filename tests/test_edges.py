@@ -7,8 +7,9 @@ import datetime
 from pyspark.sql import functions as F
 
 from tessera.functions.charsets import decode_single_byte, encode_single_byte
-from tessera.plans.commits import cogroup
-from tessera.plans.ints import parse_int_lines, sigma_filter, summary_stats
+from tessera.operators.grouping import cogroup
+from tessera.operators.stats import sigma_filter, summary_stats
+from tessera.plans.ints import parse_int_lines
 from tessera.plans.name_files import latest_versions, validation_reason
 from tessera.plans.passengers import dest_state, typed_passengers
 from tessera.plans.payroll import parse_payroll
@@ -129,3 +130,19 @@ def test_windows_1251_round_trip(spark):
     assert raw == words
     back = encoded.select(decode_single_byte(F.col("e")).alias("w"))
     assert [r.w for r in back.collect()] == words
+
+
+def test_packed_order_round_trips_extreme_ids_and_old_times(spark):
+    from tessera.operators.grouping import order_id, order_time, time_id_order
+
+    # Made-up rows: ids at both ends of the 64-bit range, times before and after 1970.
+    times = [datetime.datetime(1911, 1, 2, 21, 9, 12, 84645), datetime.datetime(1969, 12, 31, 23, 59, 59, 999999),
+             datetime.datetime(1970, 1, 1), datetime.datetime(2024, 6, 1, 12, 0, 0, 1)]
+    ids = [-(2**63), -1, 0, 1, 2**63 - 1, 2**63 - 2]
+    rows = [(t, i) for t in times for i in ids]
+    df = spark.createDataFrame(rows, "t timestamp, i bigint")
+    packed = df.select("t", "i", time_id_order(F.col("t"), F.col("i")).alias("o"))
+    back = packed.select("t", "i", order_time(F.col("o")).alias("t2"), order_id(F.col("o")).alias("i2")).collect()
+    assert all(r.t == r.t2 and r.i == r.i2 for r in back)
+    ranked = [(r.t, r.i) for r in packed.orderBy("o").collect()]
+    assert ranked == sorted(rows)
