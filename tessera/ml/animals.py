@@ -10,6 +10,8 @@ the fitted model.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LinearSVC,
@@ -125,19 +127,26 @@ def animal_kmeans(spark: SparkSession, root: str, k: int = 7) -> DataFrame:
     return model.transform(points).select("animal_id", F.col("cluster").cast("int"))
 
 
-def kmeans_sweep(spark: SparkSession, root: str, ks: tuple[int, ...] = SWEEP_KS) -> DataFrame:
-    """Within-cluster sum of squared distances for each k, computed from the fitted centres."""
+def _sweep_row(weighted: DataFrame, k: int) -> DataFrame:
+    model = fit_kmeans(weighted, k)
+    centres = F.array(*[F.array(*[F.lit(x) for x in c]) for c in cluster_centres(model)])
+    assigned = model.transform(weighted).select(
+        "weight", vector_to_array("point").alias("p"), F.element_at(centres, F.col("cluster") + 1).alias("c")
+    )
+    sq = F.aggregate(F.zip_with("p", "c", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x)
+    return one_row(assigned.agg(F.sum(F.col("weight") * sq).alias("sse")).select(
+        F.lit(k).alias("k"), F.lit(len(model.clusterCenters())).alias("n_centres"), "sse"))
+
+
+def kmeans_sweep(spark: SparkSession, root: str, ks: tuple[int, ...] = SWEEP_KS, parallelism: int = 4) -> DataFrame:
+    """Within-cluster sum of squared distances for each k, computed from the fitted centres.
+
+    The fits are independent, so up to ``parallelism`` of them run at once
+    from driver threads, each as its own Spark jobs on the weighted points.
+    """
     weighted = materialize(_distinct_points(_points(spark, root)))
-    parts = []
-    for k in ks:
-        model = fit_kmeans(weighted, k)
-        centres = F.array(*[F.array(*[F.lit(x) for x in c]) for c in cluster_centres(model)])
-        assigned = model.transform(weighted).select(
-            "weight", vector_to_array("point").alias("p"), F.element_at(centres, F.col("cluster") + 1).alias("c")
-        )
-        sq = F.aggregate(F.zip_with("p", "c", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x)
-        parts.append(assigned.agg(F.sum(F.col("weight") * sq).alias("sse")).select(
-            F.lit(k).alias("k"), F.lit(len(model.clusterCenters())).alias("n_centres"), "sse"))
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        parts = list(pool.map(lambda k: _sweep_row(weighted, k), ks))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
