@@ -101,10 +101,15 @@ def author_cogroup_flat(spark: SparkSession, root: str) -> DataFrame:
     ).orderBy(F.col("author").desc())
 
 
+def bag_union_counts(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Elements per distinct key in the bag union of two key columns (duplicates kept)."""
+    handles = left.select(key).unionAll(right.select(key))
+    return handles.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+
+
 def author_keys_union(spark: SparkSession, root: str) -> DataFrame:
     """Bag union of author handles from commits and profiles, counted per handle."""
-    handles = _commits(spark, root, "author").select("author").unionAll(_developers(spark, root).select("author"))
-    return handles.groupBy("author").agg(F.count(F.lit(1)).alias("n"))
+    return bag_union_counts(_commits(spark, root, "author"), _developers(spark, root), "author")
 
 
 AUTHOR_KEYS_UNION_SQL = """

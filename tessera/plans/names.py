@@ -287,11 +287,10 @@ FROM s CROSS JOIN y LEFT JOIN b ON b.state = s.state AND b.year = y.year
 """
 
 
-def names_both_genders(spark: SparkSession, root: str) -> DataFrame:
-    """Names with at least one female and one male row anywhere."""
+def names_of_both_genders(rows: DataFrame) -> DataFrame:
+    """Names with at least one 'F' row and one 'M' row: an intersection in one grouped pass."""
     return (
-        _state_names(spark, root)
-        .where(F.col("gender").isin("F", "M"))
+        rows.where(F.col("gender").isin("F", "M"))
         .groupBy("name")
         .agg(F.bool_or(F.col("gender") == "F").alias("f"), F.bool_or(F.col("gender") == "M").alias("m"))
         .where(F.col("f") & F.col("m"))
@@ -299,17 +298,21 @@ def names_both_genders(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def names_both_genders(spark: SparkSession, root: str) -> DataFrame:
+    """Names given to both girls and boys, in any year and region."""
+    return names_of_both_genders(_state_names(spark, root))
+
+
 NAMES_BOTH_GENDERS_SQL = """
 SELECT name FROM state_names GROUP BY name
 HAVING bool_or(gender = 'F') AND bool_or(gender = 'M')
 """
 
 
-def names_new_in_year(spark: SparkSession, root: str, year: int = 1945) -> DataFrame:
-    """Names with a row in ``year`` and none in the year before, in one grouped pass."""
+def names_new_in(rows: DataFrame, year: int) -> DataFrame:
+    """Names with a row in ``year`` and none in the year before: a set difference in one grouped pass."""
     return (
-        _state_names(spark, root)
-        .where(F.col("year").isin(year - 1, year))
+        rows.where(F.col("year").isin(year - 1, year))
         .groupBy("name")
         .agg(
             F.bool_or(F.col("year") == year).alias("now"),
@@ -320,19 +323,21 @@ def names_new_in_year(spark: SparkSession, root: str, year: int = 1945) -> DataF
     )
 
 
+def names_new_in_year(spark: SparkSession, root: str, year: int = 1945) -> DataFrame:
+    """Names that appear in ``year`` but not in the year before."""
+    return names_new_in(_state_names(spark, root), year)
+
+
 NAMES_NEW_IN_YEAR_SQL = """
 SELECT DISTINCT name FROM state_names WHERE year = 1945
 EXCEPT SELECT name FROM state_names WHERE year = 1944
 """
 
 
-def names_union_two_states(
-    spark: SparkSession, root: str, state_a: str = "QN", state_b: str = "VR", year: int = 1945
-) -> DataFrame:
-    """Distinct names of one year in either of two regions, flagged by region."""
+def names_in_either(rows: DataFrame, state_a: str, state_b: str, year: int) -> DataFrame:
+    """Distinct names of one year in either of two regions, flagged by region: a set union."""
     return (
-        _state_names(spark, root)
-        .where((F.col("year") == year) & F.col("state").isin(state_a, state_b))
+        rows.where((F.col("year") == year) & F.col("state").isin(state_a, state_b))
         .groupBy("name")
         .agg(
             F.bool_or(F.col("state") == state_a).alias("in_a"),
@@ -341,6 +346,13 @@ def names_union_two_states(
     )
 
 
+def names_union_two_states(
+    spark: SparkSession, root: str, state_a: str = "QN", state_b: str = "VR", year: int = 1945
+) -> DataFrame:
+    """Distinct names used in either of two regions in one year."""
+    return names_in_either(_state_names(spark, root), state_a, state_b, year)
+
+
 NAMES_UNION_TWO_STATES_SQL = """
 SELECT name, bool_or(state = 'QN') AS in_a, bool_or(state = 'VR') AS in_b
 FROM state_names WHERE year = 1945 AND state IN ('QN', 'VR') GROUP BY name
