@@ -19,7 +19,7 @@ def summary_stats(values: DataFrame, col: str = "value") -> DataFrame:
 
 
 def sigma_filter(values: DataFrame, col: str = "value", k: float = 3.0) -> DataFrame:
-    """Rows strictly within ``k`` population deviations of the mean, one round.
+    """Rows strictly within ``k`` population deviations of the mean, in a single pass.
 
     Mean and deviation are scalar subqueries over the same input: Spark
     computes each once and inlines the value into the filter, with no join.

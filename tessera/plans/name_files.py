@@ -184,7 +184,7 @@ def read_passengers_csv(spark: SparkSession, path: str) -> DataFrame:
     """Passenger manifest from ';'-separated text with a header and inferred types.
 
     Age and fare stay text whatever the inference finds, so values like
-    '28,5' or 'NA' survive for the typed step to judge.
+    '28,5' or 'NA' survive for the typed step to parse.
     """
     df = read_delimited(spark, path, sep=";", text_columns=("age", "fare", "name", "ticket", "cabin", "homedest"))
     return cast_columns(df, PASSENGER_CSV_DDL)

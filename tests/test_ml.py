@@ -21,7 +21,7 @@ FROM (SELECT DISTINCT * FROM passengers)
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86 32-bit, as a signed integer."""
+    """MurmurHash3 x86 32-bit in plain Python, as a signed integer."""
     c1, c2, h = 0xCC9E2D51, 0x1B873593, seed & 0xFFFFFFFF
     n = len(data) // 4 * 4
     for i in range(0, n, 4):
