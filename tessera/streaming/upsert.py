@@ -1,19 +1,22 @@
 """Merge arriving region name rows into a keyed table: each key keeps its latest version.
 
-Each micro-batch is merged with the previous version of the table and
-written as the next version (``<table>/version=<batch id>``).  The merge
-keeps, per (name, year, gender, state), the row with the greatest
-(loaded_at, id); that rule is idempotent and order-free, so a redelivered
-row changes nothing and a batch replayed after a failure rewrites the same
-version from the same predecessor.  Progress is checkpointed, so a
-restart resumes without loss or double application.
+Keys are hashed into a fixed number of buckets, and the table stores each
+bucket's versions separately (``<table>/bucket=<b>/version=<batch id>``).  A
+micro-batch reads the newest earlier version of only the buckets its rows
+touch, merges, and writes those buckets as version ``batch id`` with
+dynamic partition overwrite; untouched buckets are not rewritten.
 
-The table is rewritten in full per batch; a table format with a native
-MERGE would rewrite only the files holding touched keys.
+The merge keeps, per (name, year, gender, state), the row with the greatest
+(loaded_at, id); that rule is idempotent and order-free, so a redelivered
+row changes nothing.  A batch replayed after a failure reads only versions
+older than itself and overwrites its own partitions, so it writes the same
+result again; progress is checkpointed, so a restart resumes without loss or
+double application.  Readers take, per bucket, the newest version.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,9 +24,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.plans.name_files import NAME_KEY, STATE_NAMES_DDL_COLUMNS, latest_versions
 from tessera.streaming.state_totals import arriving_rows
 
+# Buckets of the keyed table; a batch rewrites only the buckets it touches, so
+# large tables fed by small batches want many buckets.
+DEFAULT_BUCKETS = 16
+
 
-def _version_path(table_path: str, batch_id: int) -> str:
-    return f"{table_path}/version={batch_id}"
+def bucket_of(buckets: int):
+    """Bucket number of a row's key."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in NAME_KEY]), F.lit(buckets)).cast("int")
 
 
 def merge_latest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
@@ -34,6 +42,18 @@ def merge_latest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return latest_versions(rows, NAME_KEY).select(*STATE_NAMES_DDL_COLUMNS)
 
 
+def read_versions(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame | None:
+    """Per bucket, the newest version (older than ``before`` when given); None if nothing is written."""
+    try:
+        stored = spark.read.parquet(table_path)
+    except AnalysisException:
+        return None
+    if before is not None:
+        stored = stored.where(F.col("version") < before)
+    newest = stored.groupBy("bucket").agg(F.max("version").alias("version"))
+    return stored.join(newest, ["bucket", "version"], "left_semi")
+
+
 def start_upsert(
     spark: SparkSession,
     source_dir: str,
@@ -41,12 +61,30 @@ def start_upsert(
     checkpoint_dir: str,
     available_now: bool = True,
     files_per_batch: int = 1,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
-    """Start the merge query; batch ``n`` writes version ``n`` from version ``n - 1``."""
+    """Start the merge query over files arriving in ``source_dir``."""
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        current = spark.read.parquet(_version_path(table_path, batch_id - 1)) if batch_id > 0 else None
-        merge_latest(current, batch).write.mode("overwrite").parquet(_version_path(table_path, batch_id))
+        incoming = batch.withColumn("bucket", bucket_of(buckets))
+        for k in NAME_KEY:
+            incoming = incoming.where(F.col(k).isNotNull())
+        touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        current = read_versions(spark, table_path, before=batch_id)
+        if current is not None:
+            current = current.where(F.col("bucket").isin(touched))
+        merged = merge_latest(current, incoming).withColumn("bucket", bucket_of(buckets))
+        # One writer per touched bucket keeps the file count at one per bucket and version.
+        (
+            merged.repartition("bucket")
+            .withColumn("version", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket", "version")
+            .parquet(table_path)
+        )
 
     writer = (
         arriving_rows(spark, source_dir, files_per_batch)
@@ -58,10 +96,11 @@ def start_upsert(
 
 
 def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
-    """The newest complete version of the keyed table."""
-    versions = spark.read.parquet(table_path)
-    newest = versions.select(F.max("version")).scalar()
-    return versions.where(F.col("version") == newest).select(*STATE_NAMES_DDL_COLUMNS)
+    """The keyed table as it stands: the newest version of every bucket."""
+    versions = read_versions(spark, table_path)
+    if versions is None:
+        raise FileNotFoundError(table_path)
+    return versions.select(*STATE_NAMES_DDL_COLUMNS)
 
 
 def run_upsert(spark: SparkSession, source_dir: str, table_path: str, checkpoint_dir: str) -> DataFrame:
