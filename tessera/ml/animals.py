@@ -11,6 +11,7 @@ the fitted model.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -120,11 +121,25 @@ def cluster_centres(model: KMeansModel) -> list[list[float]]:
     return [[float(x) for x in c] for c in model.clusterCenters()]
 
 
-def animal_kmeans(spark: SparkSession, root: str, k: int = 7) -> DataFrame:
-    """Cluster label per animal on (hair, milk, eggs); centres via :func:`cluster_centres`."""
+class Clustering(NamedTuple):
+    assignments: DataFrame
+    centres: DataFrame
+
+
+def cluster_animals(spark: SparkSession, root: str, k: int = 7) -> Clustering:
+    """k-means on (hair, milk, eggs): the label of every animal, and the fitted centres as a side output."""
     points = _points(spark, root)
     model = fit_kmeans(_distinct_points(points), k)
-    return model.transform(points).select("animal_id", F.col("cluster").cast("int"))
+    centres = spark.createDataFrame(
+        [(i, *c) for i, c in enumerate(cluster_centres(model))],
+        "cluster int, " + ", ".join(f"{t} double" for t in CLUSTER_TRAITS),
+    )
+    return Clustering(model.transform(points).select("animal_id", F.col("cluster").cast("int")), centres)
+
+
+def animal_kmeans(spark: SparkSession, root: str, k: int = 7) -> DataFrame:
+    """Cluster label per animal on (hair, milk, eggs)."""
+    return cluster_animals(spark, root, k).assignments
 
 
 def _sweep_row(weighted: DataFrame, k: int) -> DataFrame:
@@ -170,11 +185,14 @@ def _class_names(spark: SparkSession, root: str) -> DataFrame:
     return F.broadcast(read_table(spark, root, "animal_classes"))
 
 
-def animal_type_tree(spark: SparkSession, root: str, report: dict | None = None) -> DataFrame:
-    """Decision tree for the class from 16 traits, with a per-animal error report.
+class TreeReport(NamedTuple):
+    rows: DataFrame
+    metrics: DataFrame
 
-    Accuracy and error are put in ``report`` when a dict is given.
-    """
+
+def type_tree_report(spark: SparkSession, root: str) -> TreeReport:
+    """Decision tree for the class from 16 traits: a per-animal error report, and accuracy and error as
+    a side output."""
     vectors = TraitVectors(spark, root).valid.withColumn("label", F.col("type").cast("double")).persist()
     try:
         model = DecisionTreeClassifier(labelCol="label", featuresCol="features", maxDepth=5, seed=SEED).fit(vectors)
@@ -182,16 +200,21 @@ def animal_type_tree(spark: SparkSession, root: str, report: dict | None = None)
             "animal_id", "name", "type", F.col("prediction").cast("int").alias("predicted_type")))
     finally:
         vectors.unpersist()
-    if report is not None:
-        report.update(accuracy_table(scored.withColumn("t", F.col("type")), "t", "predicted_type").first().asDict())
+    metrics = accuracy_table(scored, "type", "predicted_type")
     names = _class_names(spark, root)
     actual = names.select(F.col("class_number").alias("type"), F.col("class_name").alias("actual"))
     predicted = names.select(F.col("class_number").alias("predicted_type"), F.col("class_name").alias("predicted"))
     out = scored.join(actual, "type", "left").join(predicted, "predicted_type", "left")
-    return out.select(
+    rows = out.select(
         "animal_id", "name", "actual", "predicted",
         F.when(F.col("actual").eqNullSafe(F.col("predicted")), "").otherwise("ERROR").alias("flag"),
     ).orderBy(F.col("flag").desc(), "animal_id")
+    return TreeReport(rows, metrics)
+
+
+def animal_type_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Per-animal report of the class tree: actual and predicted class names, 'ERROR' rows first."""
+    return type_tree_report(spark, root).rows
 
 
 def _indexed_types(spark: SparkSession, root: str) -> DataFrame:

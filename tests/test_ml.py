@@ -198,6 +198,16 @@ def test_kmeans_assignment_laws(spark):
     assert (own <= d.min(axis=1) + 1e-12).all()
 
 
+def test_kmeans_centres_side_output(spark):
+    result = animal_ml.cluster_animals(spark, SF)
+    pts = _animal_points().set_index("animal_id").join(result.assignments.toPandas().set_index("animal_id"))
+    centres = result.centres.toPandas().set_index("cluster")
+    means = pts.groupby("cluster")[["hair", "milk", "eggs"]].mean()
+    for c in means.index:
+        np.testing.assert_allclose(centres.loc[c, ["hair", "milk", "eggs"]].values.astype(float),
+                                   means.loc[c].values, atol=1e-9)
+
+
 def test_kmeans_sweep_laws(spark):
     n_distinct = len(_animal_points()[["hair", "milk", "eggs"]].drop_duplicates())
     rows = animal_ml.kmeans_sweep(spark, SF).collect()
@@ -227,8 +237,9 @@ def _trait_frame() -> pd.DataFrame:
 
 def test_type_tree_report_laws(spark):
     t = _trait_frame()
-    report = {}
-    rows = animal_ml.animal_type_tree(spark, SF, report).collect()
+    tree = animal_ml.type_tree_report(spark, SF)
+    rows = tree.rows.collect()
+    report = tree.metrics.first().asDict()
     assert len(rows) == len(t)
     assert all((r.flag == "") == (r.actual == r.predicted) for r in rows)
     flags = [r.flag for r in rows]
