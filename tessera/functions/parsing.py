@@ -19,6 +19,11 @@ DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 PADDED_DECIMAL_PATTERN = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$"
 
 
+def literal_pattern(sep: str) -> str:
+    """A regular expression matching ``sep`` literally, for ``split``."""
+    return "".join(ch if ch.isalnum() else "\\" + ch for ch in sep)
+
+
 def parse_long(text: Column, pattern: str = INTEGER_PATTERN) -> Column:
     """Signed 64-bit integer from text of digits with an optional sign; else null.
 

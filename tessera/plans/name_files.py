@@ -21,7 +21,6 @@ from tessera.sources.files import cast_columns, convert_format, read_delimited
 from tessera.sources.records import filter_records, header_records
 from tessera.sources.tables import once_per_id, read_table
 
-STATE_NAMES_DDL = "id BIGINT, name STRING, year INT, gender STRING, state STRING, count INT, loaded_at TIMESTAMP"
 NAME_KEY = ("name", "year", "gender", "state")
 
 

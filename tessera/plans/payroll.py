@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.parsing import parse_decimal
+from tessera.functions.parsing import literal_pattern, parse_decimal
 from tessera.sources.tables import read_table
 
 
@@ -14,16 +14,12 @@ def split_records(lines: DataFrame, names: tuple[str, ...], sep: str = " ") -> D
 
     No trimming: two separators in a row give an empty field.
     """
-    parts = F.split(F.col("line"), _quote(sep), -1)
+    parts = F.split(F.col("line"), literal_pattern(sep), -1)
     return lines.select(
         "*", *[F.get(parts, i).alias(name) for i, name in enumerate(names)]
     )
 
 
-def _quote(sep: str) -> str:
-    return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
-
-
 def parse_payroll(lines: DataFrame) -> DataFrame:
     """(line_id, line) rows as line_id, name, amount (double or null), month."""
     fields = split_records(lines, ("name", "amount_text", "month"))

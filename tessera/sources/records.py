@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.parsing import MINUS_INTEGER_PATTERN, parse_long
+from tessera.functions.parsing import MINUS_INTEGER_PATTERN, literal_pattern, parse_long
 
 
 def first_line(lines: DataFrame, order: str = "line_no", text: str = "line") -> str | None:
@@ -37,7 +37,7 @@ def header_records(lines: DataFrame, sep: str = ",", header: list[str] | None =
         if text is None:
             return lines.select("line_no", F.create_map().cast("map<string,string>").alias("record")).limit(0)
         header = text.split(sep)
-    fields = F.split(F.col("line"), _quote(sep), -1)
+    fields = F.split(F.col("line"), literal_pattern(sep), -1)
     last_position = {name: i for i, name in enumerate(header)}
     entries = []
     for name, i in sorted(last_position.items(), key=lambda kv: kv[1]):
@@ -46,10 +46,6 @@ def header_records(lines: DataFrame, sep: str = ",", header: list[str] | None =
     return lines.where(F.get(fields, 0) != F.lit(header[0])).select("line_no", record.alias("record"))
 
 
-def _quote(sep: str) -> str:
-    return "".join(ch if ch.isalnum() else "\\" + ch for ch in sep)
-
-
 class FilteredRecords(NamedTuple):
     kept: DataFrame
     rejected: DataFrame
