@@ -1,0 +1,54 @@
+"""Joining a large fact table to a dimension keyed by the join key, safe against hot keys.
+
+The dimension is broadcast only after counting it: under ``max_broadcast_rows``
+rows it goes to every task.  Beyond that bound the join shuffles both sides,
+and keys that hold more than ``hot_fraction`` of the fact rows are split:
+their fact rows are spread over ``salts`` sub-keys chosen from a hash of the
+row id (so a retried task picks the same sub-keys), and their few dimension
+rows are repeated once per sub-key.  At most ``1 / hot_fraction`` keys can be
+hot, so the list of hot keys that reaches the driver has a proven bound.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def hot_keys(fact: DataFrame, key: str, hot_fraction: float) -> list:
+    """Non-null keys holding more than ``hot_fraction`` of the rows (at most ``1 / hot_fraction`` of them).
+
+    One grouped count with a map-side combine; the row total is a scalar
+    subquery, so only the hot keys themselves reach the driver.
+    """
+    limit = fact.select(F.count(F.lit(1))).scalar() * F.lit(hot_fraction)
+    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return [r[key] for r in counts.where(F.col("n") > limit).select(key).collect()]
+
+
+def lookup_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    row_id: str,
+    how: str = "inner",
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    hot_fraction: float = 0.01,
+    salts: int = 32,
+) -> DataFrame:
+    """``fact`` joined to ``dim`` on ``key`` (``inner`` or ``left``), every fact row kept whole."""
+    if dim.count() <= max_broadcast_rows:
+        return fact.join(F.broadcast(dim), key, how)
+    hot = hot_keys(fact, key, hot_fraction)
+    if not hot:
+        return fact.join(dim, key, how)
+    is_hot: Column = F.col(key).isin(hot)
+    salted_fact = fact.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(F.col(row_id)), F.lit(salts))).otherwise(F.lit(0)).cast("int")
+    )
+    salted_dim = dim.withColumn(
+        "_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
+    )
+    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")

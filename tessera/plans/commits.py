@@ -2,10 +2,9 @@
 
 One handle (a merge bot) makes a large share of all commits.  Sums and
 counts by author use partial aggregation, so each task sends one row per
-author it saw.  The profile join is left to Spark's planner: it broadcasts
-the profiles only when their measured size is under the broadcast
-threshold, and otherwise runs a sort-merge join whose hot partitions
-adaptive execution splits.
+author it saw.  The profile join broadcasts the profiles only after counting
+them; beyond that bound it shuffles both sides and spreads the commits of
+hot authors over several sub-keys (see :mod:`tessera.operators.joins`).
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.grouping import cogroup
+from tessera.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
 from tessera.sources.tables import once_per_id, read_table
 
 
@@ -43,11 +43,18 @@ WITH c AS (SELECT DISTINCT commit_id, author, lines FROM commits),
 """
 
 
-def commits_with_language(spark: SparkSession, root: str) -> DataFrame:
-    """Each commit whose author has a profile, with the profile's language."""
-    return _commits(spark, root, "author", "lines").join(_developers(spark, root), "author", "inner").select(
-        "commit_id", "author", "language", "lines"
-    )
+def commits_with_language(
+    spark: SparkSession, root: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """Each commit whose author has a profile, with the profile's language.
+
+    Profiles are broadcast when their counted rows are under
+    ``max_broadcast_rows``; beyond that, hot authors are salted.
+    """
+    return lookup_join(
+        _commits(spark, root, "author", "lines"), _developers(spark, root), "author", "commit_id",
+        max_broadcast_rows=max_broadcast_rows,
+    ).select("commit_id", "author", "language", "lines")
 
 
 COMMITS_WITH_LANGUAGE_SQL = _JOINED_CTE + "SELECT * FROM j"

@@ -146,3 +146,23 @@ def test_packed_order_round_trips_extreme_ids_and_old_times(spark):
     assert all(r.t == r.t2 and r.i == r.i2 for r in back)
     ranked = [(r.t, r.i) for r in packed.orderBy("o").collect()]
     assert ranked == sorted(rows)
+
+
+def test_lookup_join_salts_hot_keys_without_losing_rows(spark):
+    from tessera.operators.joins import hot_keys, lookup_join
+
+    # Made-up commits: one author holds most of them; one author has no profile; one commit has no author.
+    facts = [(i, "bot" if i % 10 < 7 else f"dev{i % 5}", i) for i in range(400)] + [(1000, "ghost", 1),
+                                                                                     (1001, None, 2)]
+    fact = spark.createDataFrame(facts, "commit_id bigint, author string, lines bigint")
+    dim = spark.createDataFrame([("bot", "Python"), ("dev1", "Java"), ("dev2", None), ("idle", "Go")],
+                                "author string, language string")
+    assert hot_keys(fact, "author", 0.5) == ["bot"]
+    want = sorted((c, a, {"bot": "Python", "dev1": "Java", "dev2": None}[a], n) for c, a, n in facts
+                  if a in ("bot", "dev1", "dev2"))
+    for bound in (100, 0):
+        joined = lookup_join(fact, dim, "author", "commit_id", max_broadcast_rows=bound, hot_fraction=0.1, salts=8)
+        got = sorted(tuple(r) for r in joined.select("commit_id", "author", "language", "lines").collect())
+        assert got == want
+    left = lookup_join(fact, dim, "author", "commit_id", how="left", max_broadcast_rows=0, hot_fraction=0.1, salts=8)
+    assert left.count() == len(facts)
