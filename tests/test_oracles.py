@@ -102,3 +102,28 @@ def test_partition_profile_covers_every_row(spark):
     assert sum(r.n_rows for r in rows) == total
     assert min(r.min_key for r in rows) == lo and max(r.max_key for r in rows) == hi
     assert len({r.partition for r in rows}) == len(rows)
+
+
+def test_name_records_match_python_split(spark):
+    lines = sorted(duck(SF).sql("SELECT line_no, line FROM name_file_lines").fetchall())
+    header = lines[0][1].split(",")
+    want = {}
+    for no, line in lines:
+        fields = line.split(",")
+        if fields[0] != header[0]:
+            want[no] = dict(zip(header, fields))
+    got = {r.line_no: dict(r.record) for r in name_files.name_records_from_lines(spark, SF).collect()}
+    assert got == want
+
+
+def test_flat_cogroup_matches_python(spark):
+    commits_rows = duck(SF).sql("SELECT DISTINCT commit_id, author, lines FROM commits").fetchall()
+    devs = duck(SF).sql("SELECT author, language FROM developers").fetchall()
+    authors = {a for _, a, _ in commits_rows} | {a for a, _ in devs}
+    want = []
+    for a in sorted(authors, reverse=True):
+        langs = [lang for d, lang in devs if d == a]
+        lines = sorted((n for _, c, n in commits_rows if c == a), key=lambda v: (v is not None, v))
+        want.append((a, langs + [None if n is None else str(n) for n in lines]))
+    got = [(r.author, list(r.values)) for r in commits.author_cogroup_flat(spark, SF).collect()]
+    assert got == want
