@@ -26,7 +26,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.ml.stages import accuracy_table, materialize, one_row
+from tessera.ml.stages import accuracy_table, materialize, one_row, training_rows
 from tessera.sources.tables import once_per_id, read_table
 
 # The 16 trait columns, in the order they enter every feature vector.
@@ -193,13 +193,11 @@ class TreeReport(NamedTuple):
 def type_tree_report(spark: SparkSession, root: str) -> TreeReport:
     """Decision tree for the class from 16 traits: a per-animal error report, and accuracy and error as
     a side output."""
-    vectors = TraitVectors(spark, root).valid.withColumn("label", F.col("type").cast("double")).persist()
-    try:
+    labelled = TraitVectors(spark, root).valid.withColumn("label", F.col("type").cast("double"))
+    with training_rows(labelled) as vectors:
         model = DecisionTreeClassifier(labelCol="label", featuresCol="features", maxDepth=5, seed=SEED).fit(vectors)
         scored = materialize(model.transform(vectors).select(
             "animal_id", "name", "type", F.col("prediction").cast("int").alias("predicted_type")))
-    finally:
-        vectors.unpersist()
     metrics = accuracy_table(scored, "type", "predicted_type")
     names = _class_names(spark, root)
     actual = names.select(F.col("class_number").alias("type"), F.col("class_name").alias("actual"))
@@ -230,14 +228,11 @@ def fit_one_vs_rest(labelled: DataFrame):
 
 def animal_type_one_vs_rest(spark: SparkSession, root: str) -> DataFrame:
     """One L2-regularised logistic model per class, the highest score wins."""
-    labelled = _indexed_types(spark, root).persist()
-    try:
+    with training_rows(_indexed_types(spark, root)) as labelled:
         model = fit_one_vs_rest(labelled)
         report = accuracy_table(model.transform(labelled), "label").select(
             "n_rows", F.lit(len(model.models)).alias("n_models"), "accuracy", "error")
         return one_row(report)
-    finally:
-        labelled.unpersist()
 
 
 def fit_svm(vectors: DataFrame):
@@ -246,8 +241,7 @@ def fit_svm(vectors: DataFrame):
 
 def eatable_svm(spark: SparkSession, root: str) -> DataFrame:
     """Linear SVM for edibility; accuracy, and ROC area of its 0/1 predictions ((TPR + TNR) / 2)."""
-    vectors = TraitVectors(spark, root).valid.persist()
-    try:
+    with training_rows(TraitVectors(spark, root).valid) as vectors:
         scored = fit_svm(vectors).transform(vectors)
         y, p = F.col("eatable"), F.col("prediction")
         report = scored.agg(
@@ -258,17 +252,12 @@ def eatable_svm(spark: SparkSession, root: str) -> DataFrame:
         ).select("n_rows", "accuracy", (F.lit(1.0) - F.col("accuracy")).alias("error"),
                  ((F.col("tpr") + F.col("tnr")) / 2).alias("auc"))
         return one_row(report)
-    finally:
-        vectors.unpersist()
 
 
 def eatable_tree(spark: SparkSession, root: str) -> DataFrame:
-    vectors = TraitVectors(spark, root).valid.persist()
-    try:
+    with training_rows(TraitVectors(spark, root).valid) as vectors:
         model = DecisionTreeClassifier(labelCol="eatable", featuresCol="features", maxDepth=5, seed=SEED).fit(vectors)
         return one_row(accuracy_table(model.transform(vectors), "eatable"))
-    finally:
-        vectors.unpersist()
 
 
 PERCEPTRON_LAYERS = [16, 50, 100, 16, 2]
@@ -276,25 +265,19 @@ PERCEPTRON_LAYERS = [16, 50, 100, 16, 2]
 
 def eatable_perceptron(spark: SparkSession, root: str) -> DataFrame:
     """Feed-forward network 16-50-100-16-2 for edibility, trained with L-BFGS."""
-    vectors = TraitVectors(spark, root).valid.persist()
-    try:
+    with training_rows(TraitVectors(spark, root).valid) as vectors:
         model = MultilayerPerceptronClassifier(labelCol="eatable", featuresCol="features", layers=PERCEPTRON_LAYERS,
                                                maxIter=200, seed=SEED, blockSize=10).fit(vectors)
         report = accuracy_table(model.transform(vectors), "eatable").select(
             "n_rows", F.lit(model.weights.size).alias("n_weights"), "accuracy", "error")
         return one_row(report)
-    finally:
-        vectors.unpersist()
 
 
 def model_parameters(spark: SparkSession, root: str) -> DataFrame:
     """Intercepts and coefficients of the per-class logistic models and of the edibility SVM."""
-    labelled = _indexed_types(spark, root).persist()
-    try:
+    with training_rows(_indexed_types(spark, root)) as labelled:
         ovr = fit_one_vs_rest(labelled)
         svm = fit_svm(labelled)
-    finally:
-        labelled.unpersist()
     rows = []
     for name, m in [(f"ovr_{i}", m) for i, m in enumerate(ovr.models)] + [("svm", svm)]:
         rows.append((name, "intercept", None, float(m.intercept)))

@@ -32,7 +32,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.ml.stages import DropColumns, NullProfile, accuracy_table, null_profile, one_row
+from tessera.ml.stages import DropColumns, NullProfile, accuracy_table, null_profile, one_row, training_rows
 from tessera.plans.passengers import NUMERIC_COLUMNS, TEXT_COLUMNS, passengers, typed_passengers
 
 LABEL = "survived"
@@ -250,15 +250,12 @@ def _score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def _train_report(spark: SparkSession, root: str, recipe: Recipe, key: str, value: str) -> DataFrame:
-    frame = recipe_frame(spark, root).persist()
-    try:
+    with training_rows(recipe_frame(spark, root)) as frame:
         model = survival_pipeline(recipe).fit(frame)
         report = _score(model, frame).select(
             F.lit(value).alias(key), F.lit("train").alias("split"), "n_rows", "accuracy", "error"
         )
         return one_row(report)
-    finally:
-        frame.unpersist()
 
 
 def one_row_each(df: DataFrame) -> DataFrame:
@@ -269,8 +266,7 @@ def one_row_each(df: DataFrame) -> DataFrame:
 def recipe_missing_values(spark: SparkSession, root: str) -> DataFrame:
     """Tree on pclass, sibsp and parch when gaps are dropped, set to constants, or set to means."""
     cols = ["pclass", "sibsp", "parch"]
-    typed = typed_frame(spark, root).select(LABEL, *cols).persist()
-    try:
+    with training_rows(typed_frame(spark, root).select(LABEL, *cols)) as typed:
         variants = {
             "drop": typed.na.drop(how="any", subset=cols),
             "constant": typed.na.fill({"pclass": 1.0, "sibsp": 0.0, "parch": 0.0}),
@@ -288,8 +284,6 @@ def recipe_missing_values(spark: SparkSession, root: str) -> DataFrame:
         for r in reports[1:]:
             out = out.unionByName(r)
         return one_row_each(out)
-    finally:
-        typed.unpersist()
 
 
 def recipe_categorical(spark: SparkSession, root: str) -> DataFrame:
@@ -321,8 +315,7 @@ def recipe_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _holdout_report(spark: SparkSession, root: str, recipe: Recipe, name: str) -> DataFrame:
-    frame = recipe_frame(spark, root).withColumn("split", split_column()).persist()
-    try:
+    with training_rows(recipe_frame(spark, root).withColumn("split", split_column())) as frame:
         train = frame.where(F.col("split") == "train")
         test = frame.where(F.col("split") == "test")
         model = survival_pipeline(recipe).fit(train)
@@ -330,8 +323,6 @@ def _holdout_report(spark: SparkSession, root: str, recipe: Recipe, name: str) -
             F.lit(name).alias("recipe"), F.lit("test").alias("split"), "n_rows", "accuracy", "error"
         )
         return one_row(report)
-    finally:
-        frame.unpersist()
 
 
 def recipe_holdout(spark: SparkSession, root: str) -> DataFrame:
@@ -359,11 +350,11 @@ def recipe_tuned(
     the training rows, repeatable); test rows never enter fitting or choice.
     """
     frame = recipe_frame(spark, root).withColumn("split", split_column())
-    train = frame.where(F.col("split") == "train").withColumn(
+    training = frame.where(F.col("split") == "train").withColumn(
         "fold", F.pmod(F.xxhash64(F.lit(SPLIT_SEED + 1), F.col("passenger_id")), F.lit(folds)).cast("int")
-    ).persist()
+    )
     test = frame.where(F.col("split") == "test")
-    try:
+    with training_rows(training) as train:
         pipe = survival_pipeline(recipe)
         stages = pipe.getStages()
         hashing = next(s for s in stages if isinstance(s, HashingTF))
@@ -373,16 +364,14 @@ def recipe_tuned(
         cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds,
                             foldCol="fold", parallelism=parallelism, seed=MODEL_SEED)
         cv_model = cv.fit(train)
-        test_metrics = accuracy_table(cv_model.bestModel.transform(test), LABEL).first()
-        best = max(range(len(grid)), key=lambda i: cv_model.avgMetrics[i])
-        rows = [
-            (int(g[hashing.numFeatures]), int(g[pca.k]), float(cv_model.avgMetrics[i]), i == best,
-             float(test_metrics["accuracy"]) if i == best else None,
-             float(test_metrics["error"]) if i == best else None)
-            for i, g in enumerate(grid)
-        ]
-        return spark.createDataFrame(
-            rows, "num_features int, pca_k int, cv_accuracy double, chosen boolean, "
-                  "test_accuracy double, test_error double")
-    finally:
-        train.unpersist()
+    test_metrics = accuracy_table(cv_model.bestModel.transform(test), LABEL).first()
+    best = max(range(len(grid)), key=lambda i: cv_model.avgMetrics[i])
+    rows = [
+        (int(g[hashing.numFeatures]), int(g[pca.k]), float(cv_model.avgMetrics[i]), i == best,
+         float(test_metrics["accuracy"]) if i == best else None,
+         float(test_metrics["error"]) if i == best else None)
+        for i, g in enumerate(grid)
+    ]
+    return spark.createDataFrame(
+        rows, "num_features int, pca_k int, cv_accuracy double, chosen boolean, "
+              "test_accuracy double, test_error double")

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import keyword_only
 from pyspark.ml import Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -89,3 +93,24 @@ def accuracy_table(predictions: DataFrame, label: str, prediction: str = "predic
     return predictions.agg(F.count(F.lit(1)).alias("n_rows"), F.avg(right).alias("accuracy")).withColumn(
         "error", F.lit(1.0) - F.col("accuracy")
     )
+
+
+ROWS_PER_TRAINING_PARTITION = 250_000
+
+
+@contextmanager
+def training_rows(df: DataFrame, rows_per_partition: int = ROWS_PER_TRAINING_PARTITION) -> Iterator[DataFrame]:
+    """Cached training rows in partitions sized to the data, released on exit.
+
+    Iterative fits run one Spark job per iteration, and every job pays a
+    fixed cost per partition; a handful of rows spread over many partitions
+    makes that cost dominate.  The rows are counted once and narrowed
+    (without a shuffle) to one partition per ``rows_per_partition`` rows, so
+    small inputs train in few tasks and large ones keep their parallelism.
+    """
+    cached = df.persist()
+    try:
+        wanted = max(1, math.ceil(cached.count() / rows_per_partition))
+        yield cached.coalesce(wanted) if wanted < cached.rdd.getNumPartitions() else cached
+    finally:
+        cached.unpersist()
