@@ -166,3 +166,15 @@ def test_lookup_join_salts_hot_keys_without_losing_rows(spark):
         assert got == want
     left = lookup_join(fact, dim, "author", "commit_id", how="left", max_broadcast_rows=0, hot_fraction=0.1, salts=8)
     assert left.count() == len(facts)
+
+
+def test_training_rows_sizes_partitions_to_the_data(spark):
+    from tessera.ml.stages import training_rows
+
+    df = spark.range(10).repartition(8)
+    with training_rows(df) as rows:
+        assert rows.rdd.getNumPartitions() == 1 and rows.count() == 10
+    with training_rows(df, rows_per_partition=3) as rows:
+        assert rows.rdd.getNumPartitions() == 4 and sorted(r.id for r in rows.collect()) == list(range(10))
+    with training_rows(spark.range(10).repartition(2), rows_per_partition=1) as rows:
+        assert rows.rdd.getNumPartitions() == 2
