@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def compact_files(df: DataFrame, path: str, max_files: int) -> None:
+def compact_files(df: DataFrame, path: str, max_files: int, mode: str = "errorifexists") -> None:
     """Rewrite ``df`` into at most ``max_files`` files without a shuffle (``coalesce``).
 
     The narrow merge keeps every row where it is read; the write runs in
-    ``max_files`` tasks, which is what a file-count limit asks for.
+    ``max_files`` tasks, which is what a file-count limit asks for.  ``mode``
+    is Spark's save mode; by default an existing ``path`` is left alone and
+    the write fails.
     """
-    df.coalesce(max_files).write.mode("overwrite").parquet(path)
+    df.coalesce(max_files).write.mode(mode).parquet(path)
 
 
-def rebalance_files(df: DataFrame, path: str, files: int) -> None:
+def rebalance_files(df: DataFrame, path: str, files: int, mode: str = "errorifexists") -> None:
     """Rewrite ``df`` into ``files`` files of even row counts (round-robin ``repartition``)."""
-    df.repartition(files).write.mode("overwrite").parquet(path)
+    df.repartition(files).write.mode(mode).parquet(path)
 
 
 def profile_partitions(df: DataFrame, key: str) -> DataFrame:

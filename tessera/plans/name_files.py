@@ -76,13 +76,16 @@ def validation_reason():
     )
 
 
-def validate_names(spark: SparkSession, rows: DataFrame, clean_path: str, quarantine_path: str) -> Validated:
+def validate_names(
+    spark: SparkSession, rows: DataFrame, clean_path: str, quarantine_path: str, mode: str = "errorifexists"
+) -> Validated:
     """Check each id once; write good rows to ``clean_path`` and failing rows with their reason
     to ``quarantine_path``.  The checked rows are computed once (checkpointed) and both writes
-    read from that copy, so no id can land on both sides."""
+    read from that copy, so no id can land on both sides.  ``mode`` is Spark's save mode; by
+    default existing tables are left alone and the write fails."""
     checked = materialize(once_per_id(rows, "id").withColumn("reason", validation_reason()))
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    checked.where(F.col("reason").isNull()).drop("reason").write.mode(mode).parquet(clean_path)
+    checked.where(F.col("reason").isNotNull()).write.mode(mode).parquet(quarantine_path)
     flags = checked.select("id", F.col("reason").isNull().alias("valid"), "reason")
     return Validated(flags, spark.read.parquet(clean_path), spark.read.parquet(quarantine_path))
 
