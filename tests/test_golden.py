@@ -84,3 +84,13 @@ def test_salaries(spark, folder):
     got = {r.name: r.mean_amount for r in payroll.mean_salary_by_name(spark, folder).collect()}
     assert math.isclose(got["John"], 1566.666667, abs_tol=1e-6) and math.isclose(got["Mary"], 2133.333333,
                                                                                    abs_tol=1e-6)
+
+
+def test_squares_at_the_ends_of_the_64_bit_range(spark, folder):
+    values = [-(2**63), 2**63 - 2, -2, 3, 2**63 - 1]
+    write(spark, folder, "int_lines", [(i, str(v)) for i, v in enumerate(values)], "line_id bigint, line string")
+    got = {r.value: int(r.square) for r in ints.even_squares(spark, folder).collect()}
+    assert got == {v: v * v for v in values if v % 2 == 0}
+    assert max(got.values()) < 10**38
+    parity = {r.parity: sorted(r.values) for r in ints.parity_groups(spark, folder).collect()}
+    assert parity == {0: sorted(v for v in values if v % 2 == 0), 1: sorted(v for v in values if v % 2)}
