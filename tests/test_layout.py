@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.errors import AnalysisException
 
-from tessera.plans import ints, name_files
+from tessera.plans import ints, name_files, names
 
 from .conftest import SF, duck
 
@@ -68,3 +68,12 @@ def test_validation_splits_clean_and_quarantine(spark, tmp_path):
     assert clean and not clean & bad
     assert "reason" not in result.clean.columns and "reason" in result.quarantine.columns
     assert len(clean) + len(bad) == result.flags.count()
+
+
+def test_command_line_runs_a_job(spark, tmp_path):
+    from tessera.__main__ import main
+
+    out = str(tmp_path / "top")
+    main(["tessera.plans.names:top_name_per_state", SF, out])
+    expected = duck(SF).sql(f"SELECT count(*) FROM ({names.TOP_NAME_PER_STATE_SQL})").fetchall()[0][0]
+    assert spark.read.parquet(out).count() == expected
