@@ -18,10 +18,18 @@ from pyspark.sql.streaming import StreamingQuery
 STATE_NAMES_SCHEMA = "id BIGINT, name STRING, year INT, gender STRING, state STRING, count INT, loaded_at TIMESTAMP"
 
 
-def arriving_rows(spark: SparkSession, source_dir: str, files_per_batch: int = 1,
+def arriving_rows(spark: SparkSession, source_dir: str, files_per_batch: int | None = None,
                   schema: str = STATE_NAMES_SCHEMA) -> DataFrame:
-    """Streaming frame over Parquet files as they land in ``source_dir``."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    """Streaming frame over Parquet files as they land in ``source_dir``.
+
+    ``files_per_batch`` caps the files of one micro-batch; by default a
+    batch takes every file that has arrived, so a backlog is caught up in
+    few, large batches.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def state_totals(rows: DataFrame) -> DataFrame:
@@ -40,7 +48,7 @@ def start_state_totals(
     table_path: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start the running-totals query; each micro-batch overwrites the table with the current totals.
 
@@ -61,9 +69,12 @@ def start_state_totals(
     return writer.start()
 
 
-def run_state_totals(spark: SparkSession, source_dir: str, table_path: str, checkpoint_dir: str) -> DataFrame:
+def run_state_totals(
+    spark: SparkSession, source_dir: str, table_path: str, checkpoint_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Process every file that has arrived, then return the totals table."""
-    query = start_state_totals(spark, source_dir, table_path, checkpoint_dir, available_now=True)
+    query = start_state_totals(spark, source_dir, table_path, checkpoint_dir, available_now=True,
+                               files_per_batch=files_per_batch)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

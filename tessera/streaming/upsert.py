@@ -60,7 +60,7 @@ def start_upsert(
     table_path: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Start the merge query over files arriving in ``source_dir``."""
@@ -103,9 +103,12 @@ def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
     return versions.select(*STATE_NAMES_DDL_COLUMNS)
 
 
-def run_upsert(spark: SparkSession, source_dir: str, table_path: str, checkpoint_dir: str) -> DataFrame:
+def run_upsert(
+    spark: SparkSession, source_dir: str, table_path: str, checkpoint_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Merge every file that has arrived, then return the keyed table."""
-    query = start_upsert(spark, source_dir, table_path, checkpoint_dir, available_now=True)
+    query = start_upsert(spark, source_dir, table_path, checkpoint_dir, available_now=True,
+                         files_per_batch=files_per_batch)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
