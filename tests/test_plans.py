@@ -57,3 +57,15 @@ def test_no_python_evaluation(spark, query):
 def test_statistics_are_scalar_subqueries_not_joins(spark):
     text = plan_text(ints.sigma_filter_ints(spark, SF))
     assert "Subquery" in text and "Join" not in text
+
+
+def test_latest_version_is_a_hash_aggregate(spark):
+    from tessera.plans.name_files import latest_versions
+
+    text = plan_text(latest_versions(spark.read.parquet(f"{SF}/state_names.parquet")))
+    assert "SortAggregate" not in text and "HashAggregate" in text and "Sort " not in text
+
+
+def test_small_profile_table_is_broadcast_after_counting(spark):
+    text = plan_text(commits.commits_with_language(spark, SF))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
