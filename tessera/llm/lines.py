@@ -20,8 +20,6 @@ from tessera.sources.tables import read_table
 MIN_WORDS = 4
 # Words from which on a line with one edited word counts as the same line.
 MIN_WORDS_EDITED = 9
-# One edit leaves this many words at the beginning or at the end as they were.
-_OUTER = 4
 
 
 def _words(line: Column) -> Column:
@@ -34,16 +32,32 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     return lines.withColumn("n_words", n_words).where(F.col("n_words") >= min_words)
 
 
+def _outer_words() -> Column:
+    """Hashes of a line's first and last words, up to half of it: one edit leaves one of the two as it was.
+
+    Their number is a power of two, so that a line and one with a word more
+    agree on it; where the power changes, the line has hashes for both.
+    """
+    marks = []
+    for fewer in (0, 1):
+        n = f"shiftleft(1, cast(floor(log2((n_words - {fewer} - 1) / 2)) AS int))"
+        marks += [F.expr(f"xxhash64(0, {n}, substring_index(line, ' ', {n}))"),
+                  F.expr(f"xxhash64(1, {n}, substring_index(line, ' ', -{n}))")]
+    return F.when(F.col("n_words") >= 4, F.array(*marks))
+
+
 def _variants(lines: DataFrame) -> DataFrame:
     """Keys of each line and of the line without its ``cut``-th word (0: the whole line), in linear time.
 
     A key is the exclusive or of the hashes of (word, place); behind a
     removed word every place is one less.
     """
-    words = lines.select("first", "n_words", F.posexplode(_words(F.col("line"))).alias("i", "word"))
+    words = lines.select("first", "n_words", F.posexplode(_words(F.col("line"))).alias("i", "word")).select(
+        "first", "n_words", "i", F.xxhash64("word", "i").alias("here"), F.xxhash64("word", F.col("i") - 1).alias("shifted")
+    )
     before = Window.partitionBy("first").orderBy("i")
     every = Window.partitionBy("first")
-    here, shifted = F.xxhash64("word", "i"), F.xxhash64("word", F.col("i") - 1)
+    here, shifted = F.col("here"), F.col("shifted")
     parts = words.select(
         "first", "n_words", "i",
         F.bit_xor(here).over(before).bitwiseXOR(here).alias("head"),
@@ -58,16 +72,17 @@ def _variants(lines: DataFrame) -> DataFrame:
 def _edited(distinct: DataFrame, lines: DataFrame, min_words: int) -> DataFrame:
     """First occurrences of lines that an earlier line equals but for one word."""
     long = distinct.where(F.col("n_words") >= min_words)
-    ends = F.array(*(F.struct(F.lit(s).alias("side"), F.col(c).alias("outer")) for s, c in enumerate(("head", "tail"))))
-    sides = long.select("id", "first", F.inline(ends))
-    shared = sides.groupBy("side", "outer").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a != b")
-    suspects = sides.join(shared, ["side", "outer"], "left_semi").select("first").distinct()
+    sides = long.select("first", F.explode(F.array_distinct("outer")).alias("outer"))
+    shared = sides.groupBy("outer").agg(F.count("*").alias("n")).where("n > 1")
+    suspects = sides.join(shared, "outer", "left_semi").select("first").distinct()
     texts = stored(
         lines.withColumn("first", F.struct("doc_id", "at")).join(suspects, "first", "left_semi")
         .select("first", "n_words", "line").dropDuplicates(["first"]),
         "similar-lines",
     )
     keys = stored(_variants(texts), "line-variants")
+    met = keys.groupBy("key", "left").agg(F.count("*").alias("n")).where("n > 1")
+    keys = stored(keys.join(met, ["key", "left"], "left_semi"), "shared-line-variants")
     # One word replaced: the same key with the same place cut.
     replaced = keys.where("cut > 0").groupBy("key", "left", "cut").agg(
         F.min("first").alias("earlier"), F.count("*").alias("n")
@@ -112,14 +127,13 @@ def remove_repeated_lines(
     lose the same lines, never to each other; an empty table gives no rows.
     All other columns are kept.
     """
-    if min_words_edited <= 2 * _OUTER:
-        raise ValueError(f"min_words_edited must be over {2 * _OUTER}")
+    if min_words_edited < 4:
+        raise ValueError("lines of fewer than 4 words have no outer words that an edit must leave alone")
     lines = _lines(docs, min_words)
     line_id = F.struct(F.xxhash64("line").alias("a"), F.hash("line").alias("b"))
-    outer = [F.xxhash64(F.substring_index("line", " ", n)).alias(c) for n, c in ((_OUTER, "head"), (-_OUTER, "tail"))]
-    marks = stored(lines.select("doc_id", "at", "n_words", line_id.alias("id"), *outer), "line-marks")
+    marks = stored(lines.select("doc_id", "at", "n_words", line_id.alias("id"), _outer_words().alias("outer")), "line-marks")
     distinct = stored(
-        marks.groupBy("id", "n_words", "head", "tail").agg(
+        marks.groupBy("id", "n_words", "outer").agg(
             F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")
         ),
         "distinct-lines",
