@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.store import stored
+
 # A candidate holds this many characters of the alphabet of keys, a digit among them.
 CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}={0,2}"
 # Words around a string that speak for a credential, and for something else.
@@ -75,7 +77,8 @@ def features(found: DataFrame) -> DataFrame:
 
 def fit_forest(labelled: DataFrame, trees: int = 40, depth: int = 8, seed: int = 5) -> PipelineModel:
     """A forest fitted on labelled findings: texts with ``is_secret`` (0 or 1) for the candidates in them."""
-    rows = features(candidates(labelled)).withColumn("is_secret", F.col("is_secret").cast("double"))
+    rows = features(candidates(labelled)).select(*FEATURES, F.col("is_secret").cast("double").alias("is_secret"))
+    rows = stored(rows, "labelled-findings")  # the trees read them once a level
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="_features"),
         RandomForestClassifier(featuresCol="_features", labelCol="is_secret", numTrees=trees, maxDepth=depth, seed=seed,
