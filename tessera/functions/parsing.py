@@ -12,11 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted shapes: an optionally signed run of ASCII digits; the same with an
-# optional fractional part; the decimal form with surrounding white space.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-MINUS_INTEGER_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-PADDED_DECIMAL_PATTERN = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$"
+# optional fractional part; the decimal form with surrounding spaces.
+# They end in \z, since $ also matches before a final line break.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+MINUS_INTEGER_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+PADDED_DECIMAL_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
 
 
 def literal_pattern(sep: str) -> str:
@@ -39,8 +40,8 @@ def parse_decimal(text: Column) -> Column:
 
 
 def parse_padded_decimal(text: Column) -> Column:
-    """Double from a decimal number with optional surrounding white space; else null."""
-    return F.when(text.rlike(PADDED_DECIMAL_PATTERN), F.trim(F.regexp_replace(text, r"\s", " ")).try_cast("double"))
+    """Double from a decimal number with optional surrounding spaces; else null."""
+    return F.when(text.rlike(PADDED_DECIMAL_PATTERN), F.trim(text).try_cast("double"))
 
 
 def to_double(col: Column, is_text: bool) -> Column:

@@ -39,15 +39,16 @@ SWEEP_KS = (2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 20, 40)
 SEED = 1234
 
 
-def animals(spark: SparkSession, root: str) -> DataFrame:
-    return once_per_id(read_table(spark, root, "animals"), "animal_id")
+def animals(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Each animal once, with animal_id and ``columns``: only those are read and shuffled."""
+    return once_per_id(read_table(spark, root, "animals").select("animal_id", *columns), "animal_id")
 
 
 def animals_with_class_names(spark: SparkSession, root: str) -> DataFrame:
-    """Each animal with the name of its class; the class table is a small fixed list."""
+    """Each animal with the name of its class."""
     classes = read_table(spark, root, "animal_classes")
-    return animals(spark, root).join(
-        F.broadcast(classes), F.col("type") == F.col("class_number"), "inner"
+    return animals(spark, root, "name", "cyr_name", "type").join(
+        classes, F.col("type") == F.col("class_number"), "inner"
     ).select("animal_id", "name", "cyr_name", "type", "class_name")
 
 
@@ -65,7 +66,7 @@ class TraitVectors:
     """Animals with all 16 traits as a vector; incomplete animals as the rejected output."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        rows = animals(spark, root)
+        rows = animals(spark, root, *TRAITS, "type", "eatable")
         complete = F.lit(True)
         for t in TRAITS:
             complete = complete & F.col(t).isNotNull()
@@ -97,7 +98,7 @@ def max_abs_scale_traits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _points(spark: SparkSession, root: str) -> DataFrame:
-    rows = animals(spark, root)
+    rows = animals(spark, root, *CLUSTER_TRAITS)
     for t in CLUSTER_TRAITS:
         rows = rows.where(F.col(t).isNotNull())
     return rows.withColumn(
@@ -170,7 +171,7 @@ def kmeans_sweep(spark: SparkSession, root: str, ks: tuple[int, ...] = SWEEP_KS,
 
 def cluster_members(spark: SparkSession, root: str, k: int = 7) -> DataFrame:
     """Members (sorted Cyrillic names) of each predicted cluster and of each true class."""
-    labelled = animal_kmeans(spark, root, k).join(animals(spark, root).select("animal_id", "cyr_name"), "animal_id")
+    labelled = animal_kmeans(spark, root, k).join(animals(spark, root, "cyr_name"), "animal_id")
     by_cluster = labelled.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("n_members"), F.sort_array(F.collect_list("cyr_name")).alias("members")
     ).select(F.lit("cluster").alias("grouping"), F.col("cluster").cast("string").alias("group_key"),
@@ -182,7 +183,7 @@ def cluster_members(spark: SparkSession, root: str, k: int = 7) -> DataFrame:
 
 
 def _class_names(spark: SparkSession, root: str) -> DataFrame:
-    return F.broadcast(read_table(spark, root, "animal_classes"))
+    return read_table(spark, root, "animal_classes")
 
 
 class TreeReport(NamedTuple):

@@ -48,7 +48,7 @@ MODEL_SEED = 42
 
 def typed_frame(spark: SparkSession, root: str) -> DataFrame:
     """Each passenger once, numbers as doubles, with the text columns untouched."""
-    return typed_passengers(passengers(spark, root)).select("passenger_id", *NUMERIC_COLUMNS, *TEXT_COLUMNS)
+    return typed_passengers(passengers(spark, root, *NUMERIC_COLUMNS, *TEXT_COLUMNS)).select("passenger_id", *NUMERIC_COLUMNS, *TEXT_COLUMNS)
 
 
 def stage_null_profile(spark: SparkSession, root: str, stage: str = "typed") -> DataFrame:
@@ -97,7 +97,7 @@ def _with_name_text(df: DataFrame) -> DataFrame:
 
 
 def passenger_name_tokens(spark: SparkSession, root: str) -> DataFrame:
-    frame = _with_name_text(passengers(spark, root).select("passenger_id", "name"))
+    frame = _with_name_text(passengers(spark, root, "name"))
     tokens = Pipeline(stages=name_token_stages()[:2]).fit(frame).transform(frame)
     return tokens.select("passenger_id", F.col("name_tokens").alias("tokens"))
 
@@ -120,7 +120,7 @@ def sparse_entries(vector_col: str) -> DataFrame:
 
 def passenger_name_hashed_tf(spark: SparkSession, root: str, num_features: int = 1000) -> DataFrame:
     """Per passenger and non-empty bucket, the number of name tokens hashed there."""
-    frame = _with_name_text(passengers(spark, root).select("passenger_id", "name"))
+    frame = _with_name_text(passengers(spark, root, "name"))
     tf = Pipeline(stages=name_token_stages(num_features)).fit(frame).transform(frame)
     entries = tf.select("passenger_id", sparse_entries("name_tf").alias("e"))
     return entries.select(

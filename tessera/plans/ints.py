@@ -156,7 +156,8 @@ def route_by_parity(spark: SparkSession, root: str, path: str | None = None) ->
     )
     out = path or fresh_path(spark, "route_by_parity")
     routed.write.mode("errorifexists").partitionBy("route").parquet(out)
-    return spark.read.parquet(out).select("line_id", "value", F.col("route").cast("int"))
+    written = spark.read.schema(routed.select("line_id", "value", "route").schema).parquet(out)
+    return written.select("line_id", "value", "route")
 
 
 ROUTE_BY_PARITY_SQL = _VALID_CTE + """

@@ -164,9 +164,9 @@ def names_csv_to_parquet(spark: SparkSession, csv_path: str, out_path: str) -> D
 
     Returns the Parquet dataset read back, with the declared column types.
     """
-    convert_format(spark, csv_path, out_path, target="parquet", mode="overwrite")
-    return cast_columns(spark.read.parquet(out_path),
-                        "id BIGINT, name STRING, year INT, gender STRING, state STRING, count INT")
+    convert_format(spark, csv_path, out_path, target="parquet", mode="overwrite",
+                   columns="id BIGINT, name STRING, year INT, gender STRING, state STRING, count INT")
+    return spark.read.parquet(out_path)
 
 
 def national_csv_to_json(spark: SparkSession, csv_path: str, out_path: str, overwrite: bool = False) -> DataFrame:

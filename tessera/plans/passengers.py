@@ -26,9 +26,9 @@ DEST_STATE_FUNCTION = (
 )
 
 
-def passengers(spark: SparkSession, root: str) -> DataFrame:
-    """Each passenger once."""
-    return once_per_id(read_table(spark, root, "passengers"), "passenger_id")
+def passengers(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Each passenger once, with passenger_id and ``columns``: only those are read and shuffled."""
+    return once_per_id(read_table(spark, root, "passengers").select("passenger_id", *columns), "passenger_id")
 
 
 def typed_passengers(df: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def typed_passengers(df: DataFrame) -> DataFrame:
 
 
 def passengers_typed(spark: SparkSession, root: str) -> DataFrame:
-    return typed_passengers(passengers(spark, root)).select("passenger_id", *NUMERIC_COLUMNS)
+    return typed_passengers(passengers(spark, root, *NUMERIC_COLUMNS)).select("passenger_id", *NUMERIC_COLUMNS)
 
 
 _NUM = r"'^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$'"
@@ -54,7 +54,7 @@ FROM {_ONCE}
 
 
 def passengers_per_class(spark: SparkSession, root: str) -> DataFrame:
-    return passengers(spark, root).groupBy("pclass").agg(F.count(F.lit(1)).alias("n_passengers"))
+    return passengers(spark, root, "pclass").groupBy("pclass").agg(F.count(F.lit(1)).alias("n_passengers"))
 
 
 PASSENGERS_PER_CLASS_SQL = f"SELECT pclass, count(*) AS n_passengers FROM {_ONCE} GROUP BY pclass"
@@ -63,7 +63,7 @@ PASSENGERS_PER_CLASS_SQL = f"SELECT pclass, count(*) AS n_passengers FROM {_ONCE
 def top_cabin(spark: SparkSession, root: str) -> DataFrame:
     """The cabin with the most survivors; ties to the smallest cabin text."""
     return (
-        passengers(spark, root)
+        passengers(spark, root, "cabin", "survived")
         .where(F.col("cabin").isNotNull())
         .groupBy("cabin")
         .agg(F.sum("survived").cast("bigint").alias("survivors"))
@@ -80,7 +80,7 @@ GROUP BY cabin ORDER BY survivors DESC, cabin LIMIT 1
 
 def age_profile(spark: SparkSession, root: str) -> DataFrame:
     """Mean and number of readable ages per sex, class and outcome, by mean age."""
-    typed = passengers(spark, root).withColumn("age", to_double(F.col("age"), True))
+    typed = passengers(spark, root, "sex", "pclass", "survived", "age").withColumn("age", to_double(F.col("age"), True))
     return (
         typed.groupBy("sex", "pclass", "survived")
         .agg(F.avg("age").alias("mean_age"), F.count("age").alias("n_ages"))
@@ -105,7 +105,7 @@ def _rate_sql(keys: str, source: str) -> str:
 
 def survival_by_class(spark: SparkSession, root: str) -> DataFrame:
     """Share of survivors per class, in SQL over the named view ``passengers``."""
-    passengers(spark, root).createOrReplaceTempView("passengers")
+    passengers(spark, root, "pclass", "survived").createOrReplaceTempView("passengers")
     return spark.sql(_rate_sql("pclass", "passengers"))
 
 
@@ -114,7 +114,7 @@ SURVIVAL_BY_CLASS_SQL = _rate_sql("pclass", _ONCE)
 
 def survival_by_route(spark: SparkSession, root: str) -> DataFrame:
     """Share of survivors per port and home or destination, in SQL over a named view."""
-    passengers(spark, root).createOrReplaceTempView("passengers")
+    passengers(spark, root, "embarked", "homedest", "survived").createOrReplaceTempView("passengers")
     return spark.sql(_rate_sql("embarked, homedest", "passengers"))
 
 
@@ -135,7 +135,7 @@ def dest_state(homedest: Column) -> Column:
 def extract_dest_state(spark: SparkSession, root: str) -> DataFrame:
     """homedest and its region or country part, through the registered SQL function."""
     register_dest_state(spark)
-    return passengers(spark, root).selectExpr("passenger_id", "homedest", "dest_state(homedest) AS dest_state")
+    return passengers(spark, root, "homedest").selectExpr("passenger_id", "homedest", "dest_state(homedest) AS dest_state")
 
 
 _DEST = "nullif(trim(regexp_extract(homedest, ',([^,]*)$', 1)), '')"
@@ -144,7 +144,7 @@ EXTRACT_DEST_STATE_SQL = f"SELECT passenger_id, homedest, {_DEST} AS dest_state
 
 def survival_by_dest_state(spark: SparkSession, root: str) -> DataFrame:
     """Share of survivors per port and destination region."""
-    with_dest = passengers(spark, root).withColumn("dest_state", dest_state(F.col("homedest")))
+    with_dest = passengers(spark, root, "embarked", "homedest", "survived").withColumn("dest_state", dest_state(F.col("homedest")))
     return with_dest.groupBy("embarked", "dest_state").agg(
         F.count(F.lit(1)).alias("n_passengers"),
         F.count_if(F.col("survived") == 1).alias("n_survived"),

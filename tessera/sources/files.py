@@ -84,13 +84,17 @@ def convert_format(
     target: str = "parquet",
     mode: str = "overwrite",
     sep: str = ",",
+    columns: str | None = None,
 ) -> None:
     """Convert a delimited file with a header into Parquet or JSON lines.
 
-    Types are inferred from the text.  ``mode`` is Spark's save mode:
+    Types are inferred from the text, then cast to ``columns``, a DDL schema
+    string, if given: stored types then stay the same between deliveries.  ``mode`` is Spark's save mode:
     'overwrite' replaces earlier output, 'errorifexists' fails on it.
     """
     df = read_delimited(spark, src, sep=sep)
+    if columns:
+        df = cast_columns(df, columns)
     df.write.mode(mode).format(target).save(dst)
 
 
