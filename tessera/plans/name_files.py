@@ -123,6 +123,7 @@ def current_state_names(spark: SparkSession, root: str, path: str | None = None)
     return spark.read.parquet(out)
 
 
+STATE_NAMES_DDL = "id BIGINT, name STRING, year INT, gender STRING, state STRING, count INT, loaded_at TIMESTAMP"
 STATE_NAMES_DDL_COLUMNS = ("id", "name", "year", "gender", "state", "count", "loaded_at")
 
 CURRENT_STATE_NAMES_SQL = """
@@ -198,12 +199,13 @@ def partition_profile(spark: SparkSession, root: str, table: str = "state_names"
 
 
 def cached_view_report(spark: SparkSession, root: str, gender: str = "F") -> DataFrame:
-    """Rows per year for one gender and rows per region over a cached SQL view.
+    """Rows per year for one gender and rows per region over a cached SQL view, each delivered id once.
 
     The view is cached with CACHE TABLE, both reports are computed from it
     and checkpointed, and UNCACHE TABLE releases it afterwards.
     """
-    _state_names(spark, root).select("id", "gender", "year", "state").createOrReplaceTempView("region_rows")
+    rows = once_per_id(_state_names(spark, root).select("id", "gender", "year", "state"), "id")
+    rows.createOrReplaceTempView("region_rows")
     spark.sql("CACHE TABLE region_rows")
     try:
         report = spark.sql(
@@ -219,6 +221,6 @@ def cached_view_report(spark: SparkSession, root: str, gender: str = "F") -> Dat
 
 CACHED_VIEW_REPORT_SQL = """
 SELECT 'by_year' AS report, CAST(year AS VARCHAR) AS group_key, count(*) AS n_rows
-FROM state_names WHERE gender = 'F' GROUP BY year
-UNION ALL SELECT 'by_state', state, count(*) FROM state_names GROUP BY state
+FROM (SELECT DISTINCT * FROM state_names) WHERE gender = 'F' GROUP BY year
+UNION ALL SELECT 'by_state', state, count(*) FROM (SELECT DISTINCT * FROM state_names) GROUP BY state
 """

@@ -1,17 +1,17 @@
 """Merge arriving region name rows into a keyed table: each key keeps its latest version.
 
 Keys are hashed into a fixed number of buckets, and the table stores each
-bucket's versions separately (``<table>/bucket=<b>/version=<batch id>``).  A
-micro-batch reads the newest earlier version of only the buckets its rows
-touch, merges, and writes those buckets as version ``batch id`` with
-dynamic partition overwrite; untouched buckets are not rewritten.
+bucket's versions separately (``<table>/bucket=<b>/version=<v>``).  A
+micro-batch reads the newest version of only the buckets its rows touch,
+merges, and writes those buckets as the next version; untouched buckets are
+not rewritten.  The number of buckets is stored with the rows, so a later run
+keeps to it whatever it asks for.
 
 The merge keeps, per (name, year, gender, state), the row with the greatest
 (loaded_at, id); that rule is idempotent and order-free, so a redelivered
-row changes nothing.  A batch replayed after a failure reads only versions
-older than itself and overwrites its own partitions, so it writes the same
-result again; progress is checkpointed, so a restart resumes without loss or
-double application.  Readers take, per bucket, the newest version.
+row changes nothing.  A batch replayed after a failure, or fed again under
+another checkpoint, therefore merges into the same result; progress is
+checkpointed, so a restart resumes without loss.  Readers take, per bucket, the newest version.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.plans.name_files import NAME_KEY, STATE_NAMES_DDL_COLUMNS, latest_versions
+from tessera.plans.name_files import NAME_KEY, STATE_NAMES_DDL, STATE_NAMES_DDL_COLUMNS, latest_versions
 from tessera.streaming.state_totals import arriving_rows
 
 # Buckets of the keyed table; a batch rewrites only the buckets it touches, so
@@ -42,14 +42,14 @@ def merge_latest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return latest_versions(rows, NAME_KEY).select(*STATE_NAMES_DDL_COLUMNS)
 
 
-def read_versions(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame | None:
-    """Per bucket, the newest version (older than ``before`` when given); None if nothing is written."""
+def read_versions(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """Per bucket, the newest version; None if nothing is written yet."""
     try:
         stored = spark.read.parquet(table_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
-    if before is not None:
-        stored = stored.where(F.col("version") < before)
     newest = stored.groupBy("bucket").agg(F.max("version").alias("version"))
     return stored.join(newest, ["bucket", "version"], "left_semi")
 
@@ -66,20 +66,23 @@ def start_upsert(
     """Start the merge query over files arriving in ``source_dir``."""
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        incoming = batch.withColumn("bucket", bucket_of(buckets))
+        current = read_versions(spark, table_path)
+        state = None if current is None else current.agg(F.max("version").alias("version"), F.max("buckets").alias("buckets")).first()
+        count = buckets if state is None else state["buckets"]
+        version = 0 if state is None else state["version"] + 1
+        incoming = batch.withColumn("bucket", bucket_of(count))
         for k in NAME_KEY:
             incoming = incoming.where(F.col(k).isNotNull())
         touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
         if not touched:
             return
-        current = read_versions(spark, table_path, before=batch_id)
         if current is not None:
             current = current.where(F.col("bucket").isin(touched))
-        merged = merge_latest(current, incoming).withColumn("bucket", bucket_of(buckets))
+        merged = merge_latest(current, incoming).withColumn("bucket", bucket_of(count))
         # One writer per touched bucket keeps the file count at one per bucket and version.
         (
             merged.repartition("bucket")
-            .withColumn("version", F.lit(batch_id))
+            .withColumns({"version": F.lit(version), "buckets": F.lit(count)})
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket", "version")
@@ -96,10 +99,10 @@ def start_upsert(
 
 
 def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
-    """The keyed table as it stands: the newest version of every bucket."""
+    """The keyed table as it stands: the newest version of every bucket; empty before the first arrival."""
     versions = read_versions(spark, table_path)
     if versions is None:
-        raise FileNotFoundError(table_path)
+        return spark.createDataFrame([], STATE_NAMES_DDL)
     return versions.select(*STATE_NAMES_DDL_COLUMNS)
 
 
