@@ -66,7 +66,7 @@ class TraitVectors:
     """Animals with all 16 traits as a vector; incomplete animals as the rejected output."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        rows = animals(spark, root, *TRAITS, "type", "eatable")
+        rows = animals(spark, root, "name", *TRAITS, "type", "eatable")
         complete = F.lit(True)
         for t in TRAITS:
             complete = complete & F.col(t).isNotNull()
