@@ -11,19 +11,22 @@ the fitted model.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
     DecisionTreeClassifier,
     LinearSVC,
     LogisticRegression,
+    MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
     OneVsRest,
 )
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import MaxAbsScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.ml.stages import accuracy_table, materialize, one_row, training_rows
@@ -97,8 +100,8 @@ def max_abs_scale_traits(spark: SparkSession, root: str) -> DataFrame:
     return scaled.select("animal_id", vector_to_array("scaled").alias("scaled"))
 
 
-def _points(spark: SparkSession, root: str) -> DataFrame:
-    rows = animals(spark, root, *CLUSTER_TRAITS)
+def _points(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    rows = animals(spark, root, *CLUSTER_TRAITS, *columns)
     for t in CLUSTER_TRAITS:
         rows = rows.where(F.col(t).isNotNull())
     return rows.withColumn(
@@ -182,10 +185,36 @@ def cluster_members(spark: SparkSession, root: str, k: int = 7) -> DataFrame:
     return by_cluster.unionByName(by_class)
 
 
+def cluster_class_counts(spark: SparkSession, root: str, k: int = 7) -> DataFrame:
+    """Animals per predicted cluster and true class, with the mean traits of the cluster.
+
+    Animals are summed per cluster and class first; the means come from those few sums.
+    """
+    points = _points(spark, root, "type")
+    clustered = fit_kmeans(_distinct_points(points), k).transform(points)
+    counts = clustered.groupBy("cluster", "type").agg(
+        F.count("*").alias("n_animals"), *[F.sum(t).alias(t) for t in CLUSTER_TRAITS]
+    )
+    cluster = Window.partitionBy("cluster")
+    centre = F.array(*[F.sum(t).over(cluster) / F.sum("n_animals").over(cluster) for t in CLUSTER_TRAITS])
+    names = _class_names(spark, root).select(F.col("class_number").alias("type"), "class_name")
+    return counts.withColumn("centre", centre).join(names, "type", "left").select(
+        "cluster", "type", "class_name", "n_animals", "centre"
+    )
+
+
 def _class_names(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "animal_classes")
 
 
+def _labelled_types(spark: SparkSession, root: str) -> DataFrame:
+    return TraitVectors(spark, root).valid.withColumn("label", F.col("type").cast("double"))
+
+
+def fit_type_tree(labelled: DataFrame) -> DecisionTreeClassificationModel:
+    return DecisionTreeClassifier(labelCol="label", featuresCol="features", maxDepth=5, seed=SEED).fit(labelled)
+
+
 class TreeReport(NamedTuple):
     rows: DataFrame
     metrics: DataFrame
@@ -194,9 +223,8 @@ class TreeReport(NamedTuple):
 def type_tree_report(spark: SparkSession, root: str) -> TreeReport:
     """Decision tree for the class from 16 traits: a per-animal error report, and accuracy and error as
     a side output."""
-    labelled = TraitVectors(spark, root).valid.withColumn("label", F.col("type").cast("double"))
-    with training_rows(labelled) as vectors:
-        model = DecisionTreeClassifier(labelCol="label", featuresCol="features", maxDepth=5, seed=SEED).fit(vectors)
+    with training_rows(_labelled_types(spark, root), "animal_id") as vectors:
+        model = fit_type_tree(vectors)
         scored = materialize(model.transform(vectors).select(
             "animal_id", "name", "type", F.col("prediction").cast("int").alias("predicted_type")))
     metrics = accuracy_table(scored, "type", "predicted_type")
@@ -229,7 +257,7 @@ def fit_one_vs_rest(labelled: DataFrame):
 
 def animal_type_one_vs_rest(spark: SparkSession, root: str) -> DataFrame:
     """One L2-regularised logistic model per class, the highest score wins."""
-    with training_rows(_indexed_types(spark, root)) as labelled:
+    with training_rows(_indexed_types(spark, root), "animal_id") as labelled:
         model = fit_one_vs_rest(labelled)
         report = accuracy_table(model.transform(labelled), "label").select(
             "n_rows", F.lit(len(model.models)).alias("n_models"), "accuracy", "error")
@@ -242,7 +270,7 @@ def fit_svm(vectors: DataFrame):
 
 def eatable_svm(spark: SparkSession, root: str) -> DataFrame:
     """Linear SVM for edibility; accuracy, and ROC area of its 0/1 predictions ((TPR + TNR) / 2)."""
-    with training_rows(TraitVectors(spark, root).valid) as vectors:
+    with training_rows(TraitVectors(spark, root).valid, "animal_id") as vectors:
         scored = fit_svm(vectors).transform(vectors)
         y, p = F.col("eatable"), F.col("prediction")
         report = scored.agg(
@@ -256,7 +284,7 @@ def eatable_svm(spark: SparkSession, root: str) -> DataFrame:
 
 
 def eatable_tree(spark: SparkSession, root: str) -> DataFrame:
-    with training_rows(TraitVectors(spark, root).valid) as vectors:
+    with training_rows(TraitVectors(spark, root).valid, "animal_id") as vectors:
         model = DecisionTreeClassifier(labelCol="eatable", featuresCol="features", maxDepth=5, seed=SEED).fit(vectors)
         return one_row(accuracy_table(model.transform(vectors), "eatable"))
 
@@ -264,11 +292,15 @@ def eatable_tree(spark: SparkSession, root: str) -> DataFrame:
 PERCEPTRON_LAYERS = [16, 50, 100, 16, 2]
 
 
+def fit_perceptron(vectors: DataFrame) -> MultilayerPerceptronClassificationModel:
+    return MultilayerPerceptronClassifier(labelCol="eatable", featuresCol="features", layers=PERCEPTRON_LAYERS,
+                                          maxIter=200, seed=SEED, blockSize=10).fit(vectors)
+
+
 def eatable_perceptron(spark: SparkSession, root: str) -> DataFrame:
     """Feed-forward network 16-50-100-16-2 for edibility, trained with L-BFGS."""
-    with training_rows(TraitVectors(spark, root).valid) as vectors:
-        model = MultilayerPerceptronClassifier(labelCol="eatable", featuresCol="features", layers=PERCEPTRON_LAYERS,
-                                               maxIter=200, seed=SEED, blockSize=10).fit(vectors)
+    with training_rows(TraitVectors(spark, root).valid, "animal_id") as vectors:
+        model = fit_perceptron(vectors)
         report = accuracy_table(model.transform(vectors), "eatable").select(
             "n_rows", F.lit(model.weights.size).alias("n_weights"), "accuracy", "error")
         return one_row(report)
@@ -276,7 +308,7 @@ def eatable_perceptron(spark: SparkSession, root: str) -> DataFrame:
 
 def model_parameters(spark: SparkSession, root: str) -> DataFrame:
     """Intercepts and coefficients of the per-class logistic models and of the edibility SVM."""
-    with training_rows(_indexed_types(spark, root)) as labelled:
+    with training_rows(_indexed_types(spark, root), "animal_id") as labelled:
         ovr = fit_one_vs_rest(labelled)
         svm = fit_svm(labelled)
     rows = []
@@ -284,3 +316,37 @@ def model_parameters(spark: SparkSession, root: str) -> DataFrame:
         rows.append((name, "intercept", None, float(m.intercept)))
         rows += [(name, "coefficient", j, float(v)) for j, v in enumerate(m.coefficients.toArray())]
     return spark.createDataFrame(rows, "model string, param string, position int, value double")
+
+
+def eatable_network_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Every weight and bias of the edibility network; ``source`` is null for a bias."""
+    with training_rows(TraitVectors(spark, root).valid, "animal_id") as vectors:
+        weights = iter(fit_perceptron(vectors).weights.toArray().tolist())
+    rows = []
+    for layer, (sources, units) in enumerate(pairwise(PERCEPTRON_LAYERS), 1):
+        # Per layer: all weights of the first source, of the second, ..., then the biases.
+        rows += [(layer, unit, source, next(weights)) for source in [*range(sources), None] for unit in range(units)]
+    return spark.createDataFrame(rows, "layer int, unit int, source int, value double")
+
+
+def animal_type_rules(spark: SparkSession, root: str) -> DataFrame:
+    """The class tree as a table: one row per node with its test, or with the class that a leaf predicts."""
+    with training_rows(_labelled_types(spark, root), "animal_id") as vectors:
+        tree = fit_type_tree(vectors)
+    rows = []
+
+    def add(node, parent: int | None, branch: str | None, depth: int) -> None:
+        number, inner = len(rows), node.subtreeDepth() > 0
+        test = node.split() if inner else None
+        rows.append((
+            number, parent, branch, depth, TRAITS[test.featureIndex()] if inner else None,
+            test.threshold() if inner else None, None if inner else int(node.prediction()), int(node.impurityStats().rawCount()),
+        ))
+        if inner:
+            add(node.leftChild(), number, "low", depth + 1)
+            add(node.rightChild(), number, "high", depth + 1)
+
+    add(tree._call_java("rootNode"), None, None, 0)
+    return spark.createDataFrame(
+        rows, "node int, parent int, branch string, depth int, trait string, threshold double, predicted int, n_animals bigint"
+    )

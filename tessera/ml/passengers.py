@@ -11,6 +11,7 @@ replays on any other rows (for example a held-out split).
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
@@ -34,6 +35,7 @@ from pyspark.sql import functions as F
 
 from tessera.ml.stages import DropColumns, NullProfile, accuracy_table, null_profile, one_row, training_rows
 from tessera.plans.passengers import NUMERIC_COLUMNS, TEXT_COLUMNS, passengers, typed_passengers
+from tessera.scratch import fresh_path
 
 LABEL = "survived"
 CATEGORIES = ("sex", "embarked")
@@ -249,13 +251,26 @@ def _score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return accuracy_table(model.transform(rows), LABEL)
 
 
-def _train_report(spark: SparkSession, root: str, recipe: Recipe, key: str, value: str) -> DataFrame:
-    with training_rows(recipe_frame(spark, root)) as frame:
+class TrainingReport(NamedTuple):
+    """Accuracy of a fitted recipe, and the row and null counts of its profiling stage, if it has one."""
+
+    accuracy: DataFrame
+    nulls: DataFrame | None
+
+
+def training_report(spark: SparkSession, root: str, recipe: Recipe, key: str, value: str) -> TrainingReport:
+    """Fit a recipe on all passengers and score it on the same rows."""
+    with training_rows(recipe_frame(spark, root), "passenger_id") as frame:
         model = survival_pipeline(recipe).fit(frame)
+        profiles = [one_row_each(s.last_profile) for s in model.stages if isinstance(s, NullProfile)]
         report = _score(model, frame).select(
             F.lit(value).alias(key), F.lit("train").alias("split"), "n_rows", "accuracy", "error"
         )
-        return one_row(report)
+        return TrainingReport(one_row(report), profiles[0] if profiles else None)
+
+
+def _train_report(spark: SparkSession, root: str, recipe: Recipe, key: str, value: str) -> DataFrame:
+    return training_report(spark, root, recipe, key, value).accuracy
 
 
 def one_row_each(df: DataFrame) -> DataFrame:
@@ -266,7 +281,7 @@ def one_row_each(df: DataFrame) -> DataFrame:
 def recipe_missing_values(spark: SparkSession, root: str) -> DataFrame:
     """Tree on pclass, sibsp and parch when gaps are dropped, set to constants, or set to means."""
     cols = ["pclass", "sibsp", "parch"]
-    with training_rows(typed_frame(spark, root).select(LABEL, *cols)) as typed:
+    with training_rows(typed_frame(spark, root).select("passenger_id", LABEL, *cols), "passenger_id") as typed:
         variants = {
             "drop": typed.na.drop(how="any", subset=cols),
             "constant": typed.na.fill({"pclass": 1.0, "sibsp": 0.0, "parch": 0.0}),
@@ -294,8 +309,12 @@ def recipe_categorical(spark: SparkSession, root: str) -> DataFrame:
     return a.unionByName(b)
 
 
+SCALED_RECIPE = Recipe(scale=True, profile_stage="before_scaling")
+
+
 def recipe_scaled(spark: SparkSession, root: str) -> DataFrame:
-    return _train_report(spark, root, Recipe(scale=True, profile_stage="before_scaling"), "recipe", "scaled")
+    """Tree on scaled features; :func:`training_report` also gives the null counts before scaling."""
+    return _train_report(spark, root, SCALED_RECIPE, "recipe", "scaled")
 
 
 def recipe_polynomial(spark: SparkSession, root: str) -> DataFrame:
@@ -315,7 +334,7 @@ def recipe_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _holdout_report(spark: SparkSession, root: str, recipe: Recipe, name: str) -> DataFrame:
-    with training_rows(recipe_frame(spark, root).withColumn("split", split_column())) as frame:
+    with training_rows(recipe_frame(spark, root).withColumn("split", split_column()), "passenger_id") as frame:
         train = frame.where(F.col("split") == "train")
         test = frame.where(F.col("split") == "test")
         model = survival_pipeline(recipe).fit(train)
@@ -335,6 +354,62 @@ def recipe_forest(spark: SparkSession, root: str, recipe: Recipe = FOREST_RECIPE
     return _holdout_report(spark, root, recipe, "forest")
 
 
+def saved_model_scores(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Survival probability of every held-out passenger, by a model that was fitted, saved and read back.
+
+    The preparation stages are saved with the model; an earlier copy under ``path`` is replaced.
+    """
+    path = path or fresh_path(spark, "survival_model")
+    frame = recipe_frame(spark, root).withColumn("split", split_column())
+    with training_rows(frame.where("split = 'train'"), "passenger_id") as train:
+        survival_pipeline(TEXT_RECIPE).fit(train).write().overwrite().save(path)
+    scored = PipelineModel.load(path).transform(frame.where("split = 'test'"))
+    survives = vector_to_array("probability")[1]
+    return scored.select(
+        "passenger_id", F.col(LABEL).cast("int").alias("survived"), survives.alias("probability"),
+        (survives > 0.5).cast("int").alias("prediction"),
+    )
+
+
+class TunedRecipe(NamedTuple):
+    """Mean fold accuracy per grid point, the best point, and the refitted model's accuracy on held-out rows."""
+
+    fold_accuracy: list[float]
+    best: int
+    test_accuracy: float
+
+
+def tune_recipe(
+    spark: SparkSession, root: str, pipe: Pipeline, grid: list[dict], folds: int, parallelism: int
+) -> TunedRecipe:
+    """Choose the grid point with the best cross-validated accuracy on the training split.
+
+    Folds come from a seeded hash of the passenger id (disjoint, covering
+    the training rows, repeatable); test rows never enter fitting or choice.
+    """
+    frame = recipe_frame(spark, root).withColumn("split", split_column())
+    training = frame.where(F.col("split") == "train").withColumn(
+        "fold", F.pmod(F.xxhash64(F.lit(SPLIT_SEED + 1), F.col("passenger_id")), F.lit(folds)).cast("int")
+    )
+    with training_rows(training, "passenger_id") as train:
+        evaluator = MulticlassClassificationEvaluator(labelCol=LABEL, metricName="accuracy")
+        tuned = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds,
+                               foldCol="fold", parallelism=parallelism, seed=MODEL_SEED).fit(train)
+    test = accuracy_table(tuned.bestModel.transform(frame.where(F.col("split") == "test")), LABEL).first()
+    accuracy = [float(a) for a in tuned.avgMetrics]
+    return TunedRecipe(accuracy, accuracy.index(max(accuracy)), float(test["accuracy"]))
+
+
+def _tuning_rows(tuned: TunedRecipe, points: list[tuple]) -> list[tuple]:
+    """Each grid point with its fold accuracy; the chosen one also with accuracy and error on the test rows."""
+    test = (tuned.test_accuracy, 1 - tuned.test_accuracy)
+    return [(*point, accuracy, i == tuned.best, *(test if i == tuned.best else (None, None)))
+            for i, (point, accuracy) in enumerate(zip(points, tuned.fold_accuracy))]
+
+
+_TUNING_COLUMNS = "cv_accuracy double, chosen boolean, test_accuracy double, test_error double"
+
+
 def recipe_tuned(
     spark: SparkSession,
     root: str,
@@ -344,34 +419,30 @@ def recipe_tuned(
     recipe: Recipe = FOREST_RECIPE,
     parallelism: int = 4,
 ) -> DataFrame:
-    """3-fold cross-validated grid over hash size and component count, refitted and tested.
+    """Cross-validated choice of hash size and component count, refitted and tested."""
+    pipe = survival_pipeline(recipe)
+    hashing = next(s for s in pipe.getStages() if isinstance(s, HashingTF))
+    pca = next(s for s in pipe.getStages() if isinstance(s, PCA))
+    grid = ParamGridBuilder().addGrid(hashing.numFeatures, list(num_features)).addGrid(pca.k, list(pca_ks)).build()
+    tuned = tune_recipe(spark, root, pipe, grid, folds, parallelism)
+    rows = _tuning_rows(tuned, [(g[hashing.numFeatures], g[pca.k]) for g in grid])
+    return spark.createDataFrame(rows, f"num_features int, pca_k int, {_TUNING_COLUMNS}")
 
-    Folds come from a seeded hash of the passenger id (disjoint, covering
-    the training rows, repeatable); test rows never enter fitting or choice.
-    """
-    frame = recipe_frame(spark, root).withColumn("split", split_column())
-    training = frame.where(F.col("split") == "train").withColumn(
-        "fold", F.pmod(F.xxhash64(F.lit(SPLIT_SEED + 1), F.col("passenger_id")), F.lit(folds)).cast("int")
-    )
-    test = frame.where(F.col("split") == "test")
-    with training_rows(training) as train:
-        pipe = survival_pipeline(recipe)
-        stages = pipe.getStages()
-        hashing = next(s for s in stages if isinstance(s, HashingTF))
-        pca = next(s for s in stages if isinstance(s, PCA))
-        grid = ParamGridBuilder().addGrid(hashing.numFeatures, list(num_features)).addGrid(pca.k, list(pca_ks)).build()
-        evaluator = MulticlassClassificationEvaluator(labelCol=LABEL, metricName="accuracy")
-        cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds,
-                            foldCol="fold", parallelism=parallelism, seed=MODEL_SEED)
-        cv_model = cv.fit(train)
-    test_metrics = accuracy_table(cv_model.bestModel.transform(test), LABEL).first()
-    best = max(range(len(grid)), key=lambda i: cv_model.avgMetrics[i])
-    rows = [
-        (int(g[hashing.numFeatures]), int(g[pca.k]), float(cv_model.avgMetrics[i]), i == best,
-         float(test_metrics["accuracy"]) if i == best else None,
-         float(test_metrics["error"]) if i == best else None)
-        for i, g in enumerate(grid)
-    ]
-    return spark.createDataFrame(
-        rows, "num_features int, pca_k int, cv_accuracy double, chosen boolean, "
-              "test_accuracy double, test_error double")
+
+def recipe_preparation_tuned(
+    spark: SparkSession,
+    root: str,
+    fills: tuple[str, ...] = ("mean", "median"),
+    degrees: tuple[int, ...] = (2, 3),
+    folds: int = 3,
+    recipe: Recipe = FOREST_RECIPE,
+    parallelism: int = 4,
+) -> DataFrame:
+    """Cross-validated choice of the statistic that fills gaps and of the polynomial degree, refitted and tested."""
+    pipe = survival_pipeline(recipe)
+    imputer = next(s for s in pipe.getStages() if isinstance(s, Imputer))
+    expansion = next(s for s in pipe.getStages() if isinstance(s, PolynomialExpansion))
+    grid = ParamGridBuilder().addGrid(imputer.strategy, list(fills)).addGrid(expansion.degree, list(degrees)).build()
+    tuned = tune_recipe(spark, root, pipe, grid, folds, parallelism)
+    rows = _tuning_rows(tuned, [(g[imputer.strategy], g[expansion.degree]) for g in grid])
+    return spark.createDataFrame(rows, f"fill string, degree int, {_TUNING_COLUMNS}")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -95,22 +94,20 @@ def accuracy_table(predictions: DataFrame, label: str, prediction: str = "predic
     )
 
 
-ROWS_PER_TRAINING_PARTITION = 250_000
+# Set once for a deployment, about the number of cores that train: sampled models follow the partitions.
+TRAINING_PARTITIONS = 32
 
 
 @contextmanager
-def training_rows(df: DataFrame, rows_per_partition: int = ROWS_PER_TRAINING_PARTITION) -> Iterator[DataFrame]:
-    """Cached training rows in partitions sized to the data, released on exit.
-
-    Iterative fits run one Spark job per iteration, and every job pays a
-    fixed cost per partition; a handful of rows spread over many partitions
-    makes that cost dominate.  The rows are counted once and narrowed
-    (without a shuffle) to one partition per ``rows_per_partition`` rows, so
-    small inputs train in few tasks and large ones keep their parallelism.
+def training_rows(df: DataFrame, row_id: str, partitions: int = TRAINING_PARTITIONS) -> Iterator[DataFrame]:
+    """Cached training rows, released on exit, that lie alike however the input was stored.
+
+    Forests and split candidates sample rows partition by partition.  Rows
+    are therefore dealt by ``row_id`` to a fixed number of partitions and
+    sorted there, so that the same rows always give the same model.
     """
-    cached = df.persist()
+    cached = df.repartition(partitions, row_id).sortWithinPartitions(row_id).persist()
     try:
-        wanted = max(1, math.ceil(cached.count() / rows_per_partition))
-        yield cached.coalesce(wanted) if wanted < cached.rdd.getNumPartitions() else cached
+        yield cached
     finally:
         cached.unpersist()

@@ -2,9 +2,9 @@
 
 One handle (a merge bot) makes a large share of all commits.  Sums and
 counts by author use partial aggregation, so each task sends one row per
-author it saw.  The profile join broadcasts the profiles only after counting
-them; beyond that bound it shuffles both sides and spreads the commits of
-hot authors over several sub-keys (see :mod:`tessera.operators.joins`).
+author it saw.  The profile join is left to adaptive execution, which sends
+the profiles to every task if they turn out small, and splits the partitions
+of hot authors if not.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.dates import utc_date
 from tessera.operators.grouping import cogroup
-from tessera.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
 from tessera.sources.tables import once_per_id, read_table
 
 
@@ -43,26 +43,21 @@ WITH c AS (SELECT DISTINCT commit_id, author, lines FROM commits),
 """
 
 
-def commits_with_language(
-    spark: SparkSession, root: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
-    """Each commit whose author has a profile, with the profile's language.
-
-    Profiles are broadcast when their counted rows are under
-    ``max_broadcast_rows``; beyond that, hot authors are salted.
-    """
-    return lookup_join(
-        _commits(spark, root, "author", "lines"), _developers(spark, root), "author", "commit_id",
-        max_broadcast_rows=max_broadcast_rows,
-    ).select("commit_id", "author", "language", "lines")
+def commits_with_language(spark: SparkSession, root: str) -> DataFrame:
+    """Each commit whose author has a profile, with the profile's language."""
+    return _commits(spark, root, "author", "lines").join(_developers(spark, root), "author").select(
+        "commit_id", "author", "language", "lines"
+    )
 
 
 COMMITS_WITH_LANGUAGE_SQL = _JOINED_CTE + "SELECT * FROM j"
 
 
 def commit_counts_by_author(spark: SparkSession, root: str) -> DataFrame:
-    """Number of joined commits per profiled author."""
-    return commits_with_language(spark, root).groupBy("author").agg(F.count(F.lit(1)).alias("n_commits"))
+    """Number of joined commits per profiled author; commits are counted before they meet the profiles."""
+    counts = _commits(spark, root, "author").groupBy("author").agg(F.count(F.lit(1)).alias("n"))
+    profiles = _developers(spark, root).groupBy("author").agg(F.count(F.lit(1)).alias("profiles"))
+    return counts.join(profiles, "author").select("author", (F.col("n") * F.col("profiles")).alias("n_commits"))
 
 
 COMMIT_COUNTS_BY_AUTHOR_SQL = _JOINED_CTE + "SELECT author, count(*) AS n_commits FROM j GROUP BY author"
@@ -124,3 +119,55 @@ SELECT author, count(*) AS n FROM (
   SELECT author FROM (SELECT DISTINCT commit_id, author FROM commits)
   UNION ALL SELECT author FROM developers) GROUP BY author
 """
+
+
+def author_value_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How often each profile language and each commit line count occurs per author.
+
+    One row per value instead of one list per author, so that no row grows
+    with an author's commits.
+    """
+    profiles = _developers(spark, root).select("author", F.lit("profile").alias("source"), F.col("language").alias("value"))
+    lines = _commits(spark, root, "author", "lines").select("author", F.lit("commit"), F.col("lines").cast("string"))
+    return profiles.union(lines).groupBy("author", "source", "value").agg(F.count("*").alias("n"))
+
+
+AUTHOR_VALUE_COUNTS_SQL = """
+SELECT author, source, value, count(*) AS n FROM (
+  SELECT author, 'profile' AS source, language AS value FROM developers
+  UNION ALL
+  SELECT author, 'commit', CAST(lines AS VARCHAR) FROM (SELECT DISTINCT commit_id, author, lines FROM commits))
+GROUP BY author, source, value
+"""
+
+
+def monthly_language_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Commits, active authors and net lines per month and language, and per month over all languages.
+
+    Commits are summed per month and author first, so each author is one
+    row in both groupings.  An author with several profiles counts under the
+    alphabetically last language; commits without a time have no month.
+    """
+    month = F.trunc(utc_date(F.col("committed_at")), "month").alias("month")
+    active = (
+        _commits(spark, root, "author", "lines", "committed_at").where("committed_at IS NOT NULL")
+        .groupBy(month, "author").agg(F.count("*").alias("n"), F.sum("lines").alias("lines"))
+    )
+    languages = _developers(spark, root).groupBy("author").agg(F.max(F.lower("language")).alias("language"))
+    joined = active.join(languages, "author", "left")
+    return joined.groupingSets([["month", "language"], ["month"]], "month", "language").agg(
+        (F.grouping("language") == 1).alias("is_total"), F.sum("n").alias("n_commits"),
+        F.count("author").alias("n_authors"), F.sum("lines").alias("net_lines"),
+    )
+
+
+MONTHLY_LANGUAGE_ACTIVITY_SQL = """
+WITH c AS (SELECT CAST(date_trunc('month', committed_at) AS DATE) AS month, author, lines
+           FROM (SELECT DISTINCT commit_id, author, lines, committed_at FROM commits) WHERE committed_at IS NOT NULL),
+     j AS (SELECT c.*, d.language FROM c LEFT JOIN
+             (SELECT author, max(lower(language)) AS language FROM developers GROUP BY author) d ON c.author = d.author)
+SELECT month, language, false AS is_total, count(*) AS n_commits, count(DISTINCT author) AS n_authors,
+       CAST(sum(lines) AS BIGINT) AS net_lines FROM j GROUP BY month, language
+UNION ALL
+SELECT month, NULL, true, count(*), count(DISTINCT author), CAST(sum(lines) AS BIGINT) FROM j GROUP BY month
+"""

@@ -183,3 +183,29 @@ def ints_to_text(spark: SparkSession, root: str, path: str | None = None) -> Dat
 
 
 INTS_TO_TEXT_SQL = _VALID_CTE + "SELECT CAST(value AS VARCHAR) AS line FROM v"
+
+
+def even_squares_product(spark: SparkSession, root: str) -> DataFrame:
+    """Number of even squares and the base-10 logarithm of their product, which no size overflows."""
+    size = F.abs(F.col("value").cast("double"))
+    digits = F.when(size == 0, float("-inf")).otherwise(2 * F.log10(size))
+    return even_squares(spark, root).agg(
+        F.count("*").alias("n_squares"), F.coalesce(F.sum(digits), F.lit(0.0)).alias("log10_product")
+    )
+
+
+EVEN_SQUARES_PRODUCT_SQL = _VALID_CTE + """
+SELECT count(*) AS n_squares, coalesce(sum(CASE WHEN value = 0 THEN '-Infinity'::DOUBLE
+                                           ELSE 2 * log10(abs(CAST(value AS DOUBLE))) END), 0) AS log10_product
+FROM v WHERE value % 2 = 0
+"""
+
+
+def count_values_in_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Occurrences of every distinct integer in a folder of text files with one integer per line, with its parity.
+
+    Lines that hold anything else are left out, as in :func:`parse_int_lines`.
+    """
+    value = parse_long(F.trim(F.col("line"))).alias("value")
+    counts = read_text(spark, path).select(value).where("value IS NOT NULL").groupBy("value").agg(F.count("*").alias("n"))
+    return counts.select(F.pmod("value", F.lit(2)).cast("int").alias("parity"), "value", "n")

@@ -148,33 +148,29 @@ def test_packed_order_round_trips_extreme_ids_and_old_times(spark):
     assert ranked == sorted(rows)
 
 
-def test_lookup_join_salts_hot_keys_without_losing_rows(spark):
-    from tessera.operators.joins import hot_keys, lookup_join
-
-    # Made-up commits: one author holds most of them; one author has no profile; one commit has no author.
-    facts = [(i, "bot" if i % 10 < 7 else f"dev{i % 5}", i) for i in range(400)] + [(1000, "ghost", 1),
-                                                                                     (1001, None, 2)]
-    fact = spark.createDataFrame(facts, "commit_id bigint, author string, lines bigint")
-    dim = spark.createDataFrame([("bot", "Python"), ("dev1", "Java"), ("dev2", None), ("idle", "Go")],
-                                "author string, language string")
-    assert hot_keys(fact, "author", 0.5) == ["bot"]
-    want = sorted((c, a, {"bot": "Python", "dev1": "Java", "dev2": None}[a], n) for c, a, n in facts
-                  if a in ("bot", "dev1", "dev2"))
-    for bound in (100, 0):
-        joined = lookup_join(fact, dim, "author", "commit_id", max_broadcast_rows=bound, hot_fraction=0.1, salts=8)
-        got = sorted(tuple(r) for r in joined.select("commit_id", "author", "language", "lines").collect())
-        assert got == want
-    left = lookup_join(fact, dim, "author", "commit_id", how="left", max_broadcast_rows=0, hot_fraction=0.1, salts=8)
-    assert left.count() == len(facts)
-
-
-def test_training_rows_sizes_partitions_to_the_data(spark):
+def test_training_rows_give_one_forest_for_every_file_layout(spark):
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.feature import VectorAssembler
+
     from tessera.ml.stages import training_rows
 
-    df = spark.range(10).repartition(8)
-    with training_rows(df) as rows:
-        assert rows.rdd.getNumPartitions() == 1 and rows.count() == 10
-    with training_rows(df, rows_per_partition=3) as rows:
-        assert rows.rdd.getNumPartitions() == 4 and sorted(r.id for r in rows.collect()) == list(range(10))
-    with training_rows(spark.range(10).repartition(2), rows_per_partition=1) as rows:
-        assert rows.rdd.getNumPartitions() == 2
+    # Made-up points with a noisy label.
+    points = spark.range(3000).selectExpr("id", "pmod(xxhash64(id), 97) / 97D AS x", "pmod(xxhash64(id, 1), 89) / 89D AS y")
+    points = points.selectExpr("*", "CAST(x + y + pmod(xxhash64(id, 2), 10) / 10D > 1.5 AS double) AS label")
+    points = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points)
+    forests = set()
+    for layout in (points.repartition(3), points.orderBy("x").coalesce(1)):
+        with training_rows(layout, "id", partitions=4) as rows:
+            assert rows.rdd.getNumPartitions() == 4 and rows.count() == 3000
+            forests.add(RandomForestClassifier(numTrees=5, maxDepth=6, seed=1).fit(rows).toDebugString.split("\n", 1)[1])
+    assert len(forests) == 1
+
+
+def test_integers_are_counted_from_a_folder_of_text_files(spark, tmp_path):
+    from tessera.plans.ints import count_values_in_folder
+
+    # Made-up lines: equal values in several forms, both kinds of line ends, and lines that hold no integer.
+    (tmp_path / "a.txt").write_bytes(b"12\n 12 \r\n+12\n-3\rx\n\n1.0\n")
+    (tmp_path / "b.txt").write_bytes(b"-3\n7")
+    got = {tuple(r) for r in count_values_in_folder(spark, str(tmp_path)).collect()}
+    assert got == {(0, 12, 3), (1, -3, 2), (1, 7, 1)}

@@ -320,3 +320,69 @@ def test_tuned_grid_has_one_winner(spark):
     assert len(chosen) == 1 and chosen[0].cv_accuracy == max(r.cv_accuracy for r in rows)
     assert all((r.test_accuracy is None) == (not r.chosen) for r in rows)
     assert abs(chosen[0].test_error - (1 - chosen[0].test_accuracy)) < 1e-12
+
+
+def test_scaled_recipe_reports_nulls_before_scaling(spark):
+    report = pml.training_report(spark, SF, pml.SCALED_RECIPE, "recipe", "scaled")
+    nulls = {r.column_name: (r.stage, r.n_rows, r.n_nulls) for r in report.nulls.collect()}
+    n, ages = duck(SF).sql(
+        "SELECT count(*), count(*) FILTER (WHERE try_cast(replace(trim(age), ',', '.') AS DOUBLE) IS NULL)"
+        " FROM (SELECT DISTINCT passenger_id, age FROM passengers)").fetchall()[0]
+    assert nulls["age"] == ("before_scaling", n, ages) and nulls["base"] == ("before_scaling", n, 0)
+
+
+def test_saved_model_scores_held_out_passengers(spark, tmp_path):
+    path = str(tmp_path / "model")
+    rows = pml.saved_model_scores(spark, SF, path).collect()
+    test = {r.passenger_id for r in pml.train_test_split(spark, SF).where("split = 'test'").collect()}
+    assert {r.passenger_id for r in rows} == test and len(rows) == len(test)
+    assert all(0 <= r.probability <= 1 and r.prediction == (r.probability > 0.5) for r in rows)
+    assert len({r.probability for r in rows}) <= 32
+    share = sum(r.survived for r in rows) / len(rows)
+    assert sum(r.prediction == r.survived for r in rows) / len(rows) > max(share, 1 - share) - 0.02
+
+
+def test_type_rules_lead_every_animal_to_the_class_of_the_tree(spark):
+    nodes = {r.node: r for r in animal_ml.animal_type_rules(spark, SF).collect()}
+    below = {(r.parent, r.branch): r for r in nodes.values()}
+    reached = dict.fromkeys(nodes, 0)
+    vectors = animal_ml.animal_trait_vectors(spark, SF).collect()
+    classes = {}
+    for row in vectors:
+        node = nodes[0]
+        reached[0] += 1
+        while node.trait:
+            low = row.features[animal_ml.TRAITS.index(node.trait)] <= node.threshold
+            node = below[node.node, "low" if low else "high"]
+            reached[node.node] += 1
+        classes[row.animal_id] = node.predicted
+    assert {n: r.n_animals for n, r in nodes.items()} == reached
+    names = {r.class_name: r.class_number for r in spark.read.parquet(f"{SF}/animal_classes.parquet").collect()}
+    assert classes == {r.animal_id: names[r.predicted] for r in animal_ml.animal_type_tree(spark, SF).collect()}
+
+
+def test_network_weights_evaluate_to_the_accuracy_of_the_network(spark):
+    weights = animal_ml.eatable_network_weights(spark, SF).toPandas()
+    assert len(weights) == 7600
+    vectors = animal_ml.animal_trait_vectors(spark, SF).toPandas()
+    x = np.array(vectors.features.tolist())
+    for layer, part in weights.groupby("layer"):
+        bias = part[part.source.isna()].sort_values("unit").value.to_numpy()
+        matrix = part.dropna().pivot(index="source", columns="unit", values="value").to_numpy()
+        x = x @ matrix + bias
+        if layer < 4:
+            x = 1 / (1 + np.exp(-x))
+    accuracy = (x.argmax(axis=1) == vectors.eatable).mean()
+    assert abs(accuracy - animal_ml.eatable_perceptron(spark, SF).first().accuracy) < 0.002
+
+
+def test_cluster_counts_follow_from_the_centres(spark):
+    rows = animal_ml.cluster_class_counts(spark, SF).collect()
+    centres = {r.cluster: np.array(r.centre) for r in rows}
+    points = duck(SF).sql(
+        "SELECT hair, milk, eggs, type FROM (SELECT DISTINCT * FROM animals) WHERE hair + milk + eggs IS NOT NULL").fetchall()
+    want = {}
+    for *point, kind in points:
+        nearest = min(centres, key=lambda c: ((centres[c] - point) ** 2).sum())
+        want[nearest, kind] = want.get((nearest, kind), 0) + 1
+    assert {(r.cluster, r.type): r.n_animals for r in rows} == want

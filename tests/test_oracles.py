@@ -11,7 +11,7 @@ import os
 import pytest
 
 from tessera.ml import animals as animal_ml
-from tessera.plans import commits, ints, name_files, names, passengers, payroll
+from tessera.plans import commits, ints, name_files, name_history, names, passengers, payroll
 
 from .conftest import ODD, SF, assert_same_rows, duck
 
@@ -31,6 +31,10 @@ CASES = [
     (names.names_new_in_year, names.NAMES_NEW_IN_YEAR_SQL, False),
     (names.names_union_two_states, names.NAMES_UNION_TWO_STATES_SQL, False),
     (names.row_counts, names.ROW_COUNTS_SQL, False),
+    (name_history.name_trend_by_year, name_history.NAME_TREND_BY_YEAR_SQL, False),
+    (name_history.late_deliveries_by_state, name_history.LATE_DELIVERIES_BY_STATE_SQL, False),
+    (name_history.state_names_history, name_history.STATE_NAMES_HISTORY_SQL, False),
+    (name_history.reconcile_name_counts, name_history.RECONCILE_NAME_COUNTS_SQL, False),
     (name_files.name_records_filter, name_files.NAME_RECORDS_FILTER_SQL, False),
     (name_files.validate_state_names, name_files.VALIDATE_STATE_NAMES_SQL, False),
     (name_files.current_state_names, name_files.CURRENT_STATE_NAMES_SQL, False),
@@ -44,6 +48,7 @@ CASES = [
     (ints.first_values, ints.FIRST_VALUES_SQL, True),
     (ints.top_k_ints, ints.TOP_K_INTS_SQL, True),
     (ints.even_squares, ints.EVEN_SQUARES_SQL, False),
+    (ints.even_squares_product, ints.EVEN_SQUARES_PRODUCT_SQL, False),
     (ints.int_summary_stats, ints.INT_SUMMARY_STATS_SQL, False),
     (ints.sigma_filter_ints, ints.SIGMA_FILTER_INTS_SQL, False),
     (ints.parity_groups, ints.PARITY_GROUPS_SQL, False),
@@ -56,6 +61,8 @@ CASES = [
     (commits.author_commit_lookup, commits.AUTHOR_COMMIT_LOOKUP_SQL, False),
     (commits.author_cogroup, commits.AUTHOR_COGROUP_SQL, False),
     (commits.author_keys_union, commits.AUTHOR_KEYS_UNION_SQL, False),
+    (commits.author_value_counts, commits.AUTHOR_VALUE_COUNTS_SQL, False),
+    (commits.monthly_language_activity, commits.MONTHLY_LANGUAGE_ACTIVITY_SQL, False),
     (passengers.passengers_typed, passengers.PASSENGERS_TYPED_SQL, False),
     (passengers.passengers_per_class, passengers.PASSENGERS_PER_CLASS_SQL, False),
     (passengers.top_cabin, passengers.TOP_CABIN_SQL, True),
