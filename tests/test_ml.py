@@ -7,6 +7,7 @@ import pandas as pd
 
 from tessera.ml import animals as animal_ml
 from tessera.ml import passengers as pml
+from tessera.plans.passengers import PASSENGERS_TYPED_SQL
 
 from .conftest import SF, duck
 
@@ -325,9 +326,7 @@ def test_tuned_grid_has_one_winner(spark):
 def test_scaled_recipe_reports_nulls_before_scaling(spark):
     report = pml.training_report(spark, SF, pml.SCALED_RECIPE, "recipe", "scaled")
     nulls = {r.column_name: (r.stage, r.n_rows, r.n_nulls) for r in report.nulls.collect()}
-    n, ages = duck(SF).sql(
-        "SELECT count(*), count(*) FILTER (WHERE try_cast(replace(trim(age), ',', '.') AS DOUBLE) IS NULL)"
-        " FROM (SELECT DISTINCT passenger_id, age FROM passengers)").fetchall()[0]
+    n, ages = duck(SF).sql(f"SELECT count(*), count(*) - count(age) FROM ({PASSENGERS_TYPED_SQL})").fetchall()[0]
     assert nulls["age"] == ("before_scaling", n, ages) and nulls["base"] == ("before_scaling", n, 0)
 
 
@@ -386,3 +385,14 @@ def test_cluster_counts_follow_from_the_centres(spark):
         nearest = min(centres, key=lambda c: ((centres[c] - point) ** 2).sum())
         want[nearest, kind] = want.get((nearest, kind), 0) + 1
     assert {(r.cluster, r.type): r.n_animals for r in rows} == want
+
+
+def test_tuned_preparation_has_one_winner(spark):
+    from .conftest import SMALL
+
+    small = pml.Recipe(polynomial=True, text_features=10, pca_k=5, forest=True, trees=3, max_depth=3)
+    rows = pml.recipe_preparation_tuned(spark, SMALL, recipe=small).collect()
+    assert sorted((r.fill, r.degree) for r in rows) == [("mean", 2), ("mean", 3), ("median", 2), ("median", 3)]
+    chosen = [r for r in rows if r.chosen]
+    assert len(chosen) == 1 and chosen[0].cv_accuracy == max(r.cv_accuracy for r in rows)
+    assert all((r.test_accuracy is None) == (not r.chosen) for r in rows)
