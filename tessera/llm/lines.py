@@ -16,8 +16,6 @@ from pyspark.sql.window import Window
 from tessera.llm.store import stored
 from tessera.sources.tables import read_table
 
-# Shorter lines (headings, closing marks, single words) are left alone.
-MIN_WORDS = 4
 # Words from which on a line with one edited word counts as the same line.
 MIN_WORDS_EDITED = 9
 
@@ -26,16 +24,18 @@ def _words(line: Column) -> Column:
     return F.split(line, " ")
 
 
-def _lines(docs: DataFrame, min_words: int) -> DataFrame:
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every line with a visible character, and its number of words."""
     lines = docs.select(F.col("doc_id").cast("bigint"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    lines = lines.where(F.col("line").rlike(r"(?U)\S"))
     n_words = F.length("line") - F.length(F.replace(F.col("line"), F.lit(" "), F.lit(""))) + 1
-    return lines.withColumn("n_words", n_words).where(F.col("n_words") >= min_words)
+    return lines.withColumn("n_words", n_words)
 
 
-def _outer_words() -> Column:
+def _outer_words(min_words: int) -> Column:
     """Hashes of a line's first and last words, up to half of it: one edit leaves one of the two as it was.
 
-    Their number is a power of two, so that a line and one with a word more
+    Lines of fewer than ``min_words`` words have none.  The number of words is a power of two, so that a line and one with a word more
     agree on it; where the power changes, the line has hashes for both.
     """
     marks = []
@@ -43,7 +43,7 @@ def _outer_words() -> Column:
         n = f"shiftleft(1, cast(floor(log2((n_words - {fewer} - 1) / 2)) AS int))"
         marks += [F.expr(f"xxhash64(0, {n}, substring_index(line, ' ', {n}))"),
                   F.expr(f"xxhash64(1, {n}, substring_index(line, ' ', -{n}))")]
-    return F.when(F.col("n_words") >= 4, F.array(*marks))
+    return F.when(F.col("n_words") >= min_words, F.array(*marks))
 
 
 def _variants(lines: DataFrame) -> DataFrame:
@@ -76,7 +76,8 @@ def _edited(distinct: DataFrame, lines: DataFrame, min_words: int) -> DataFrame:
     shared = sides.groupBy("outer").agg(F.count("*").alias("n")).where("n > 1")
     suspects = sides.join(shared, "outer", "left_semi").select("first").distinct()
     texts = stored(
-        lines.withColumn("first", F.struct("doc_id", "at")).join(suspects, "first", "left_semi")
+        lines.where(F.col("n_words") >= min_words).withColumn("first", F.struct("doc_id", "at"))
+        .join(suspects, "first", "left_semi")
         .select("first", "n_words", "line").dropDuplicates(["first"]),
         "similar-lines",
     )
@@ -114,14 +115,12 @@ def _edited(distinct: DataFrame, lines: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def remove_repeated_lines(
-    docs: DataFrame, min_words: int = MIN_WORDS, min_words_edited: int = MIN_WORDS_EDITED
-) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_words_edited: int = MIN_WORDS_EDITED) -> DataFrame:
     """``docs`` with ``text`` less every line that an earlier line repeats, and ``removed_lines``, their number.
 
     Earlier means a smaller (doc_id, line number); a line is judged on the
-    input, also against lines that go themselves.  Lines of fewer than
-    ``min_words`` words stay; from ``min_words_edited`` words on, one
+    input, also against lines that go themselves.  Equal lines count whatever
+    their length, only blank ones stay; from ``min_words_edited`` words on, one
     replaced, added or missing word makes no difference.  A null text stays
     null; a text that loses every line is empty; rows that share a doc_id
     lose the same lines, never to each other; an empty table gives no rows.
@@ -129,9 +128,10 @@ def remove_repeated_lines(
     """
     if min_words_edited < 4:
         raise ValueError("lines of fewer than 4 words have no outer words that an edit must leave alone")
-    lines = _lines(docs, min_words)
+    lines = _lines(docs)
     line_id = F.struct(F.xxhash64("line").alias("a"), F.hash("line").alias("b"))
-    marks = stored(lines.select("doc_id", "at", "n_words", line_id.alias("id"), _outer_words().alias("outer")), "line-marks")
+    outer = _outer_words(min_words_edited).alias("outer")
+    marks = stored(lines.select("doc_id", "at", "n_words", line_id.alias("id"), outer), "line-marks")
     distinct = stored(
         marks.groupBy("id", "n_words", "outer").agg(
             F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")

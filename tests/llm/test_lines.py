@@ -18,7 +18,7 @@ def expected(rows):
         (i, at)
         for n, (i, at, words) in enumerate(lines)
         for j, place, earlier in lines[:n]
-        if len(words) >= 4 and (j, place) < (i, at)
+        if "".join(words).strip() and (j, place) < (i, at)
         and (words == earlier or min(len(words), len(earlier)) >= 9 and within_one_edit(words, earlier))
     }
     return {
@@ -48,6 +48,12 @@ def test_lines_match_brute_force(corpus):
     assert got[0].at == "en" and got[0]["first"] == "web"
 
 
+def test_short_lines_and_lines_without_spaces(corpus):
+    text = "All rights reserved.\n\n \u3000\n这是一行没有空格的文字\nEnd"
+    got = {r.doc_id: (r.text, r.removed_lines) for r in remove_repeated_lines(corpus([text, text])).collect()}
+    assert got == {0: (text, 0), 1: ("\n \u3000", 3)}
+
+
 def test_one_doc_id_twice_and_empty_tables(corpus):
     text = "a line of some words\nanother line of some words"
     got = remove_repeated_lines(corpus([(1, text), (1, text), (2, text)])).collect()
