@@ -42,11 +42,24 @@ def candidates(texts: DataFrame) -> DataFrame:
     near = found.where(F.size("_hits") > 0).select(*others, "_words", F.explode("_hits").alias("place"))
     start = F.greatest(F.col("place") - NEIGHBOURS, F.lit(0))
     word = F.get("_words", F.col("place"))
-    return near.select(
-        *others, "place", F.regexp_extract(word, CANDIDATE, 0).alias("secret"),
-        F.concat_ws(" ", F.slice("_words", start + 1, F.col("place") - start), F.regexp_extract(word, f"^(.*?){CANDIDATE}", 1)).alias("before"),
-        F.concat_ws(" ", F.slice("_words", F.col("place") + 2, F.lit(NEIGHBOURS))).alias("after"),
-    ).where(F.col("secret").rlike("[0-9]"))
+    strings = near.select(
+        *others, "place", F.regexp_extract_all(word, F.lit(CANDIDATE), F.lit(0)).alias("_secrets"),
+        # Each string with what lies between it and the one before.
+        F.regexp_extract_all(word, F.lit(rf"(?s)\G.*?{CANDIDATE}"), F.lit(0)).alias("_pieces"),
+        F.concat_ws(" ", F.slice("_words", start + 1, F.col("place") - start), F.lit("")).alias("_left"),
+        F.concat_ws(" ", F.slice("_words", F.col("place") + 2, F.lit(NEIGHBOURS))).alias("_right"),
+    )
+    # Within a word the neighbours are the next strings, so that a long word is not copied once per string.
+    strings = strings.select(
+        *others, "place", "_secrets", "_pieces", F.concat(F.array("_left"), "_secrets").alias("_previous"),
+        F.concat(F.slice("_secrets", 2, F.size("_secrets")), F.array("_right")).alias("_next"),
+    )
+    each = strings.select(*others, "place", F.inline(F.arrays_zip("_secrets", "_pieces", "_previous", "_next")))
+    gap = F.left("_pieces", F.length("_pieces") - F.length("_secrets"))
+    return each.where(F.col("_secrets").rlike("[0-9]")).select(
+        *others, "place", F.col("_secrets").alias("secret"), F.concat("_previous", gap).alias("before"),
+        F.col("_next").alias("after"),
+    )
 
 
 def _count(text: Column, words: tuple[str, ...]) -> Column:
@@ -90,7 +103,8 @@ def fit_forest(labelled: DataFrame, trees: int = 40, depth: int = 8, seed: int =
 def find_secrets(docs: DataFrame, forest: PipelineModel, threshold: float = 0.5) -> DataFrame:
     """doc_id, place, secret and probability of every candidate that the forest takes for a credential.
 
-    ``place`` is the number of the white-space separated word.  Null and empty
+    ``place`` is the number of the white-space separated word, which can hold
+    several credentials.  Null and empty
     texts hold none; repeated rows are reported once each; an empty table gives
     no rows and further columns are ignored.
     """

@@ -19,6 +19,17 @@ def test_candidates_and_their_neighbours(corpus):
     ]
 
 
+def test_every_string_of_a_word_is_a_candidate(corpus):
+    # Invented strings.
+    texts = ["export AWS_SECRET_ACCESS_KEY=abcdefgh12345678XY now", '{"installation_name":"prod","token":"1234567890abcdef","next":"fedcba0987654321"}']
+    rows = candidates(corpus(texts)).collect()
+    assert sorted((r.doc_id, r.place, r.secret, r.before, r.after) for r in rows) == [
+        (0, 1, "abcdefgh12345678XY", "AWS_SECRET_ACCESS_KEY=", "now"),
+        (1, 0, "1234567890abcdef", 'installation_name":"prod","token":"', "fedcba0987654321"),
+        (1, 0, "fedcba0987654321", '1234567890abcdef","next":"', ""),
+    ]
+
+
 def test_unseen_findings(spark, corpus):
     labelled = spark.createDataFrame([made_up(i) for i in range(400)], "text string, is_secret int")
     forest = fit_forest(labelled)
@@ -26,4 +37,7 @@ def test_unseen_findings(spark, corpus):
     docs = corpus(texts).withColumnRenamed("lang", "length").withColumnRenamed("source", "place")
     got = sorted(r.doc_id for r in find_secrets(docs, forest).collect())
     assert got == [*range(0, 100, 2), 102]
+    key = hashlib.sha1(b"made up").hexdigest()
+    texts = [f"AWS_SECRET_ACCESS_KEY={key}", f'{{"installation_name":"prod","token":"{key}"}}', f"https://a.example/?installation_name=prod&token={key}"]
+    assert sorted((r.doc_id, r.secret) for r in find_secrets(corpus(texts), forest).collect()) == [(i, key) for i in range(3)]
     assert find_secrets(corpus([]), forest).count() == 0
