@@ -1,14 +1,17 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
 Every document starts in a shard chosen by its id.  In each round the members
-of a link group vote with their shards, and whole groups move to the shard
-that most of their members are in, as long as its quota has room.  Documents
+of a link group vote with their shards, and whole groups, large ones first,
+move to the shard with room for them that most of their members are in.  A
+group that fits nowhere is laid into as few shards as possible.  Documents
 without links then fill the shards to exactly even counts.  Groups vote as
 groups, so linked documents are never joined in pairs.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -46,20 +49,21 @@ def _by_bounds(position: Column, rooms: list[int]) -> Column:
     return F.size(F.filter(F.array(*(F.lit(b).cast("bigint") for b in bounds)), lambda b: b <= position))
 
 
-def _favourite(open_shards: list[int]) -> Column:
-    """The open shard with most members of a group; a hashed one if no member is in any."""
-    allowed = F.array(*map(F.lit, open_shards))
-    voted = F.filter("votes", lambda v: F.array_contains(allowed, v["home"]))
-    other = F.element_at(allowed, (F.pmod(F.xxhash64("link"), F.lit(len(open_shards))) + 1).cast("int"))
+def _favourite(room: list[int]) -> Column:
+    """Of the shards with room for a whole group, the one with most of its members; a hashed one if no member is in any."""
+    rooms = F.array(*(F.lit(r).cast("bigint") for r in room))
+    allowed = F.filter(F.array(*map(F.lit, range(len(room)))), lambda s: F.get(rooms, s) >= F.col("size"))
+    voted = F.filter("votes", lambda v: F.get(rooms, v["home"]) >= F.col("size"))
+    other = F.get(allowed, F.pmod(F.xxhash64("link"), F.size(allowed)).cast("int"))
     return F.coalesce(F.array_max(F.transform(voted, lambda v: F.struct(v["n"], -v["home"])))["col2"] * -1, other)
 
 
-def balanced_shards(items: DataFrame, shards: int = SHARDS, rounds: int = 8) -> DataFrame:
+def balanced_shards(items: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``items`` with ``shard`` and ``slot``: counts at most one apart, linked rows together where they fit.
 
     ``items`` has ``doc_id`` and ``link``; rows with equal links belong
-    together, a null link stands alone.  A group larger than a shard fills
-    whole shards first.  ``slot`` numbers the rows of a shard from 0 without
+    together, a null link stands alone.  A group that no shard has room
+    for fills the emptiest shards first.  ``slot`` numbers the rows of a shard from 0 without
     gaps.  Repeated rows are placed once each; an empty table gives no rows.
     """
     columns = items.columns
@@ -72,36 +76,28 @@ def balanced_shards(items: DataFrame, shards: int = SHARDS, rounds: int = 8) ->
         .where("size > 1"),
         "link-groups",
     )
-    placed = []
-
-    # Fewer groups than shards can be larger than one; they take whole shards in the order of their votes.
-    ranges = []
-    large = groups.where(F.col("size") > total // shards)
-    for group in large.orderBy(F.desc("size"), "link").collect() if total else []:
-        left = group["size"]
-        votes = {v.home: v.n for v in group.votes}
-        for s in sorted(range(shards), key=lambda s: (-room[s], -votes.get(s, 0), s)):
-            taken = min(left, room[s])
-            if taken:
-                ranges.append((group.link, group["size"] - left, group["size"] - left + taken, s))
-                room[s] -= taken
-                left -= taken
-    if ranges:
-        schema = large.select("link", F.col("size").alias("low"), F.col("size").alias("high"), F.lit(0).alias("shard")).schema
-        parts = items.sparkSession.createDataFrame(ranges, schema)
-        members = stored(rows.join(parts.select("link").distinct(), "link", "left_semi"), "members-of-large-groups")
-        members = numbered(members, ["link"], "place").join(parts, "link").where("place >= low AND place < high")
-        placed.append(members.select(*columns, "shard"))
-    waiting = groups.where(F.col("size") <= total // shards)
-
-    open_shards = [s for s in range(shards) if room[s]]
-    for _ in range(rounds):
-        if not open_shards:
-            break
-        moves = waiting.withColumn("shard", _favourite(open_shards).cast("int"))
-        # Small groups first; the running size within a shard decides who still fits.
-        order = [F.floor(F.log2("size")).alias("class"), F.pmod(F.xxhash64("link"), F.lit(_BUCKETS)).alias("part")]
-        moves = moves.select("link", "size", "votes", "shard", *order)
+    largest = groups.agg(F.max("size")).first()[0]
+    waiting, settled, ranges = groups, [], []
+    while largest:
+        if largest > max(room):
+            # Fewer groups than shards can be larger than the largest room, as all of them fit into all rooms.
+            split = waiting.where(F.col("size") > max(room))
+            waiting = waiting.where(F.col("size") <= max(room))
+            for group in split.orderBy(F.desc("size"), "link").collect():
+                left = group["size"]
+                votes = {v.home: v.n for v in group.votes}
+                for s in sorted(range(shards), key=lambda s: (-room[s], -votes.get(s, 0), s)):
+                    taken = min(left, room[s])
+                    if taken:
+                        ranges.append((group.link, group["size"] - left, group["size"] - left + taken, s))
+                        room[s] -= taken
+                        left -= taken
+            # These groups may have taken the room that others were to have.
+            largest = waiting.agg(F.max("size")).first()[0]
+            continue
+        # Large groups first; the running size within a shard decides who still fits, at least its first group.
+        order = [F.floor(-F.log2("size")).alias("class"), F.pmod(F.xxhash64("link"), F.lit(_BUCKETS)).alias("part")]
+        moves = waiting.select("link", "size", "votes", _favourite(room).cast("int").alias("shard"), *order)
         sums = moves.groupBy("shard", "class", "part").agg(F.sum("size").alias("all"))
         before = F.sum("all").over(Window.partitionBy("shard").orderBy("class", "part")) - F.col("all")
         running = F.sum("size").over(
@@ -113,29 +109,29 @@ def balanced_shards(items: DataFrame, shards: int = SHARDS, rounds: int = 8) ->
             .withColumn("fits", F.col("before") + running <= quota),
             "group-moves",
         )
-        counts = moves.groupBy("shard", "fits").agg(F.sum("size").alias("n")).collect()  # two rows a shard
-        for row in counts:
+        counts = moves.groupBy("shard", "fits").agg(F.sum("size").alias("n"), F.max("size").alias("largest")).collect()
+        for row in counts:  # two rows a shard
             if row.fits:
                 room[row.shard] -= row.n
-        full = {row.shard for row in counts if not row.fits}
-        settled = moves.where("fits").select("link", "shard")
-        placed.append(rows.join(settled, "link").select(*columns, "shard"))
-        if not full:
-            waiting = None
-            break
+        settled.append(moves.where("fits").select("link", "shard"))
         waiting = moves.where("NOT fits").select("link", "size", "votes")
-        open_shards = [s for s in open_shards if s not in full and room[s]]
+        largest = max((row.largest for row in counts if not row.fits), default=None)
+
+    placed = []
+    if settled:
+        placed.append(rows.join(reduce(DataFrame.union, settled), "link").select(*columns, "shard"))
+    if ranges:
+        schema = groups.select("link", F.col("size").alias("low"), F.col("size").alias("high"), F.lit(0).alias("shard")).schema
+        parts = items.sparkSession.createDataFrame(ranges, schema)
+        members = stored(rows.join(parts.select("link").distinct(), "link", "left_semi"), "members-of-split-groups")
+        members = numbered(members, ["link"], "place").join(parts, "link").where("place >= low AND place < high")
+        placed.append(members.select(*columns, "shard"))
 
-    # Everything that is not placed yet, mostly documents without links, fills what is left.
+    # Documents without links fill what is left.
     loose = rows.join(groups.select("link"), "link", "left_anti")
-    if waiting is not None:
-        loose = loose.union(rows.join(waiting.select("link"), "link", "left_semi").select(*loose.columns))
     loose = numbered(stored(loose, "loose-items"), [], "place")
     placed.append(loose.select(*columns, _by_bounds(F.col("place"), room).alias("shard")))
-    result = placed[0]
-    for part in placed[1:]:
-        result = result.union(part)
-    return numbered(stored(result, "sharded-items"), ["shard"], "slot")
+    return numbered(stored(reduce(DataFrame.union, placed), "sharded-items"), ["shard"], "slot")
 
 
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:

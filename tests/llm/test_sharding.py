@@ -42,3 +42,17 @@ def test_only_groups_and_odd_tables(spark):
     rows = [(1, "a"), (1, "a"), (1, None), (None, None), (2, "b")]
     check(rows, 16, balanced_shards(spark.createDataFrame(rows, schema), 16).collect())
     assert balanced_shards(spark.createDataFrame([], schema), 16).count() == 0
+
+
+def test_a_large_group_among_many_pairs_stays_whole(spark):
+    rows = [(i, f"pair {i // 2}") for i in range(1080)] + [(i, None) for i in range(1080, 1520)]
+    rows += [(2000 + i, "large") for i in range(80)]  # a shard holds 100
+    groups = check(rows, 16, balanced_shards(spark.createDataFrame(rows, "doc_id bigint, link string"), 16).collect())
+    assert all(len(s) == 1 for link, s in groups.items() if link)
+
+
+def test_groups_that_fit_nowhere_lie_in_few_shards(spark):
+    rows = [(i, str(i // 37)) for i in range(999)]  # 27 groups, and a shard holds one and two thirds
+    groups = check(rows, 16, balanced_shards(spark.createDataFrame(rows, "doc_id bigint, link string"), 16).collect())
+    parts = sorted(map(len, groups.values()))
+    assert parts[:16] == [1] * 16 and parts[-1] <= 4
