@@ -32,16 +32,31 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return cleaned.select(*docs.columns)
 
 
+def _one_row_per_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with the longest text of every repeated doc_id; rows without a doc_id all stay."""
+    repeated = stored(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1"), "repeated-ids")
+    row = F.struct(F.length("text").alias("length"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    longest = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max(row).alias("longest"))
+    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(longest.select("longest.row.*"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of every group of near duplicates."""
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """The document with the smallest doc_id of every group of near duplicates.
+
+    Of rows that share a doc_id only the one with the longest text takes part.
+    Documents without a doc_id are passed on as they are.
+    """
+    single = _one_row_per_id(docs)
+    later = near_duplicate_groups(single.where("doc_id IS NOT NULL")).where("doc_id > component_id").select("doc_id")
+    return single.join(later, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark passage."""
-    leaks = contaminated(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Documents that hold no benchmark passage; those without a doc_id are told apart by their text."""
+    key = F.coalesce("doc_id", F.xxhash64(F.lit("no doc_id"), "text"))
+    leaks = contaminated(docs.select(key.alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    leaks = leaks.select(F.col("doc_id").alias("_leak")).distinct()
+    return docs.join(leaks, key == F.col("_leak"), "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
