@@ -147,10 +147,10 @@ def disclosing_words(docs: DataFrame, near: DataFrame, min_passages: int = MIN_P
         F.count_distinct("row").alias("both"), F.count_distinct("passage").alias("passages")
     ).where(F.col("passages") >= min_passages).drop("passages"), "words-near-entities")
     mentioned = near.groupBy("entity").agg(F.count_distinct("row").alias("mentioned"))
-    # Only words that stand near an entity often enough are counted in all texts.
+    # Counted before the join: each word then meets it once, however many texts hold it.
     padded = F.lower(F.concat(F.lit(" "), "text", F.lit(" ")))
     words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(padded, F.lit(_WORD), F.lit(0)))).alias("term"))
-    written = words.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("written"))
+    written = words.groupBy("term").agg(F.count("*").alias("written"))
     size = docs.count()
     shared = F.log2(F.lit(float(size)) * F.col("both") / (F.col("written") * F.col("mentioned")))
     return (
