@@ -11,7 +11,7 @@ import os
 import pytest
 
 from tessera.ml import animals as animal_ml
-from tessera.plans import commits, ints, name_files, name_history, names, passengers, payroll
+from tessera.plans import commits, events, ints, name_files, name_history, names, orders, passengers, payroll
 
 from .conftest import ODD, SF, assert_same_rows, duck
 
@@ -42,6 +42,9 @@ CASES = [
     (name_files.compact_state_names, name_files.STATE_NAMES_BAG_SQL, False),
     (name_files.rebalance_state_names, name_files.STATE_NAMES_BAG_SQL, False),
     (name_files.cached_view_report, name_files.CACHED_VIEW_REPORT_SQL, False),
+    (events.purchase_last_click, events.PURCHASE_LAST_CLICK_SQL, False),
+    (events.user_sessions, events.USER_SESSIONS_SQL, False),
+    (orders.supplier_load_at_order, orders.SUPPLIER_LOAD_AT_ORDER_SQL, False),
     (payroll.payroll_lines_to_table, payroll.PAYROLL_LINES_TO_TABLE_SQL, False),
     (payroll.mean_salary_by_name, payroll.MEAN_SALARY_BY_NAME_SQL, False),
     (ints.int_lines_parse, ints.INT_LINES_PARSE_SQL, False),
