@@ -103,10 +103,11 @@ def _edited(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     keys = stored(_variants(texts), "line-variants")
     # Places and cuts in one number, so that the smallest is found without sorting.
     packed = F.col("first") * F.lit(_LINES).cast("decimal(10,0)") + F.col("cut")
-    met = keys.groupBy("key", "left").agg(
-        F.min(packed.cast("decimal(38,0)")).alias("least"), F.min("first").alias("earlier"), F.max("first").alias("last")
-    ).where("earlier < last")
-    met = met.select("key", "left", "earlier", F.pmod("least", F.lit(_LINES)).cast("int").alias("earlier_cut"))
+    met = keys.groupBy("key", "left").agg(F.min(packed.cast("decimal(38,0)")).alias("least"), F.count("*").alias("n")).where("n > 1")
+    met = met.select(
+        "key", "left", F.floor(F.col("least") / F.lit(_LINES)).cast("decimal(31,0)").alias("earlier"),
+        F.pmod("least", F.lit(_LINES)).cast("int").alias("earlier_cut"),
+    )
     found = keys.join(met, ["key", "left"]).where("earlier < first").select("first", "cut", "earlier", "earlier_cut")
 
     def without(parts: str, cut: str) -> Column:
