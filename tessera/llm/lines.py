@@ -26,18 +26,21 @@ MIN_CHARS_EDITED = 20
 _LINES = 1 << 31
 
 
+def _place() -> Column:
+    return F.col("doc_id").cast("decimal(19,0)") * F.lit(_LINES).cast("decimal(10,0)") + F.col("at")
+
+
 def _lines(docs: DataFrame, min_words: int, min_chars: int) -> DataFrame:
-    """Every line with a visible character: place, line, whether its parts are words, and their number if it may be edited."""
+    """Every line with a visible character: doc_id, at, line, whether its parts are words, and their number if it may be edited."""
     lines = docs.where("doc_id IS NOT NULL").select(
-        (F.col("doc_id").cast("decimal(19,0)") * F.lit(_LINES).cast("decimal(10,0)")).alias("doc"),
-        F.posexplode(F.split("text", "\n")).alias("at", "line"),
+        F.col("doc_id").cast("bigint"), F.posexplode(F.split("text", "\n")).alias("at", "line")
     )
-    lines = lines.where(F.col("line").rlike(r"(?U)\S")).select((F.col("doc") + F.col("at")).alias("place"), "line")
+    lines = lines.where(F.col("line").rlike(r"(?U)\S"))
     n_words = F.length("line") - F.length(F.replace(F.col("line"), F.lit(" "), F.lit(""))) + 1
     lines = lines.withColumn("n_words", n_words)
     chars = F.when(F.length("line") >= min_chars, F.length("line"))
     return lines.select(
-        "place", "line", (F.col("n_words") >= min_words).alias("by_word"),
+        "doc_id", "at", "line", (F.col("n_words") >= min_words).alias("by_word"),
         F.when(F.col("n_words") >= min_words, F.col("n_words")).otherwise(chars).alias("parts"),
     )
 
@@ -53,7 +56,7 @@ def _outer_parts() -> Column:
         n = f"shiftleft(1, cast(floor(log2((parts - {fewer} - 1) / 2)) AS int))"
         marks += [F.expr(f"xxhash64(0, {n}, IF(by_word, substring_index(line, ' ', {n}), left(line, {n})))"),
                   F.expr(f"xxhash64(1, {n}, IF(by_word, substring_index(line, ' ', -{n}), right(line, {n})))")]
-    return F.when(F.col("parts").isNotNull(), F.array(*marks))
+    return F.when(F.col("parts").isNotNull(), F.array_distinct(F.array(*marks)))
 
 
 def _parts(line: str, by_word: str) -> Column:
@@ -91,12 +94,12 @@ def _variants(lines: DataFrame) -> DataFrame:
 
 def _edited(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     """First occurrences of lines that an earlier line equals but for one part."""
-    sides = distinct.where("outer IS NOT NULL").select("first", F.explode(F.array_distinct("outer")).alias("outer"))
+    sides = distinct.where("outer IS NOT NULL").select("first", F.explode("outer").alias("outer"))
     shared = sides.groupBy("outer").agg(F.count("*").alias("n")).where("n > 1")
     suspects = sides.join(shared, "outer", "left_semi").select("first").distinct()
     # Rows that share a doc_id share their places: one line of each place is compared.
     texts = stored(
-        lines.where("parts IS NOT NULL").withColumnRenamed("place", "first").join(suspects, "first", "left_semi")
+        lines.where("parts IS NOT NULL").select(_place().alias("first"), "line", "by_word", "parts").join(suspects, "first", "left_semi")
         .dropDuplicates(["first"]),
         "similar-lines",
     )
@@ -143,11 +146,12 @@ def remove_repeated_lines(docs: DataFrame, min_words_edited: int = MIN_WORDS_EDI
         raise ValueError("lines of fewer than 4 parts have no outer parts that an edit must leave alone")
     lines = _lines(docs, min_words_edited, min_chars_edited)
     line_id = F.struct(F.xxhash64("line").alias("a"), F.hash("line").alias("b"))
-    marks = stored(lines.select("place", line_id.alias("id"), _outer_parts().alias("outer")), "line-marks")
+    marks = stored(lines.select("doc_id", "at", line_id.alias("id"), _outer_parts().alias("outer")), "line-marks")
+    marks = marks.withColumn("place", _place())
     distinct = stored(
         marks.groupBy("id", "outer").agg(F.min("place").alias("first"), F.count("*").alias("n")), "distinct-lines"
     )
-    repeated = marks.join(distinct.where("n > 1").select("id", "first"), "id").where("place > first").select("place")
+    repeated = marks.select("place", "id").join(distinct.where("n > 1").select("id", "first"), "id").where("place > first").select("place")
     gone = repeated.union(_edited(distinct, lines)).select(
         F.expr(f"CAST(floor(place / {_LINES}) AS BIGINT)").alias("_doc_id"), F.pmod("place", F.lit(_LINES)).cast("int").alias("at")
     )
