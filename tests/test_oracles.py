@@ -45,6 +45,8 @@ CASES = [
     (events.purchase_last_click, events.PURCHASE_LAST_CLICK_SQL, False),
     (events.user_sessions, events.USER_SESSIONS_SQL, False),
     (orders.supplier_load_at_order, orders.SUPPLIER_LOAD_AT_ORDER_SQL, False),
+    (orders.stored_order_reports, orders.STORED_ORDER_REPORTS_SQL, False),
+    (orders.parts_bought_together, orders.PARTS_BOUGHT_TOGETHER_SQL, False),
     (payroll.payroll_lines_to_table, payroll.PAYROLL_LINES_TO_TABLE_SQL, False),
     (payroll.mean_salary_by_name, payroll.MEAN_SALARY_BY_NAME_SQL, False),
     (ints.int_lines_parse, ints.INT_LINES_PARSE_SQL, False),
