@@ -157,10 +157,14 @@ def remove_repeated_lines(docs: DataFrame, min_words_edited: int = MIN_WORDS_EDI
     )
     gone = gone.groupBy("_doc_id").agg(F.collect_set("at").alias("_gone"))
     columns = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "removed_lines")]
-    # The lines are split below the join, so the places to keep index a ready array.
-    joined = docs.withColumn("_lines", F.split("text", "\n")).join(gone, F.col("doc_id") == F.col("_doc_id"), "left")
-    places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_gone"))
-    kept = F.array_join(F.transform(places, lambda i: F.get("_lines", i)), "\n")
+    joined = docs.join(gone, F.col("doc_id") == F.col("_doc_id"), "left")
+
+    def without_gone(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
+        return F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
+
+    # Split after the join, so that only the text itself is moved, and once per text.
+    kept = F.get(F.transform(F.array(F.split("text", "\n")), without_gone), F.lit(0))
     return joined.select(
         *columns, F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept).alias("text"),
         F.coalesce(F.size("_gone"), F.lit(0)).alias("removed_lines"),
