@@ -172,9 +172,14 @@ def names_csv_to_parquet(spark: SparkSession, csv_path: str, out_path: str) -> D
 
 def national_csv_to_json(spark: SparkSession, csv_path: str, out_path: str, overwrite: bool = False) -> DataFrame:
     """Convert a national names CSV to JSON lines (failing if the output exists unless
-    ``overwrite``) and read the JSON back; JSON integers come back as 64-bit."""
-    convert_format(spark, csv_path, out_path, target="json", mode="overwrite" if overwrite else "errorifexists")
-    return cast_columns(spark.read.json(out_path), "id BIGINT, name STRING, year BIGINT, gender STRING, count BIGINT")
+    ``overwrite``) and read the JSON back.
+
+    The JSON is read with its declared columns: nulls are left out of JSON
+    lines, so a column without any value would otherwise be missing.
+    """
+    columns = "id BIGINT, name STRING, year BIGINT, gender STRING, count BIGINT"
+    convert_format(spark, csv_path, out_path, target="json", mode="overwrite" if overwrite else "errorifexists", columns=columns)
+    return spark.read.schema(columns).json(out_path)
 
 
 PASSENGER_CSV_DDL = (

@@ -64,3 +64,36 @@ def finish(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+def _files(spark: SparkSession, path: str):
+    """A path as Hadoop knows it, and its file system."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where, where.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def complete_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the versions under ``path`` that were written to the end, oldest first."""
+    marks, files = _files(spark, f"{path}/version=*/_SUCCESS")
+    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in files.globStatus(marks) or [])
+
+
+class OwnVersions:
+    """Folders that one run writes and removes again once newer ones replace them.
+
+    The last folder before the newest stays, for readers that have begun with
+    it.  Folders of other runs are never touched.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.written: dict[str, list[str]] = {}
+
+    def add(self, part: str, path: str) -> None:
+        """Note that ``path`` now holds the newest version of ``part``, and remove what nobody needs any more."""
+        paths = self.written.setdefault(part, [])
+        if path not in paths:
+            paths.append(path)
+        while len(paths) > 2:
+            old, files = _files(self.spark, paths.pop(0))
+            files.delete(old, True)

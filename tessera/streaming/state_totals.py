@@ -3,10 +3,12 @@
 A Structured Streaming query reads arriving Parquet files with a declared
 schema, drops redelivered ids (state kept in the state store, so an id
 counts once whenever it arrives), aggregates per (state, year) and writes
-the whole, small result table after each micro-batch.  Progress lives in
-the checkpoint folder: a stopped query restarted on the same checkpoint
-resumes where it left off, and a replayed batch rewrites the same snapshot,
-so no row is lost or counted twice.  Nothing is dropped for lateness.
+the whole, small result table after each micro-batch, as a new version beside
+the one before: readers never meet a table that is half written.  Progress
+lives in the checkpoint folder: a stopped query restarted on the same
+checkpoint resumes where it left off, and a replayed batch writes the same
+totals again, so no row is lost or counted twice.  Nothing is dropped for
+lateness.
 """
 
 from __future__ import annotations
@@ -15,7 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.streaming.batches import OwnVersions, complete_versions, finish
+
 STATE_NAMES_SCHEMA = "id BIGINT, name STRING, year INT, gender STRING, state STRING, count INT, loaded_at TIMESTAMP"
+TOTALS_SCHEMA = "state STRING, year INT, births BIGINT, n_rows BIGINT"
 
 
 def arriving_rows(spark: SparkSession, source_dir: str, files_per_batch: int | None = None,
@@ -50,14 +55,19 @@ def start_state_totals(
     available_now: bool = True,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Start the running-totals query; each micro-batch overwrites the table with the current totals.
+    """Start the running-totals query; each micro-batch writes the current totals as the next version.
 
     With ``available_now`` the query processes what has arrived and stops;
     otherwise it keeps running until stopped.
     """
 
+    own = OwnVersions(spark)
+
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        path = f"{table_path}/version={max(complete_versions(spark, table_path), default=-1) + 1}"
+        # A version that a failed batch left incomplete is written anew.
+        batch.write.mode("overwrite").parquet(path)
+        own.add("totals", path)
 
     writer = (
         state_totals(arriving_rows(spark, source_dir, files_per_batch))
@@ -69,13 +79,17 @@ def start_state_totals(
     return writer.start()
 
 
+def read_state_totals(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest totals; no rows before the first arrival."""
+    versions = complete_versions(spark, table_path)
+    if not versions:
+        return spark.createDataFrame([], TOTALS_SCHEMA)
+    return spark.read.schema(TOTALS_SCHEMA).parquet(f"{table_path}/version={versions[-1]}")
+
+
 def run_state_totals(
     spark: SparkSession, source_dir: str, table_path: str, checkpoint_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Process every file that has arrived, then return the totals table."""
-    query = start_state_totals(spark, source_dir, table_path, checkpoint_dir, available_now=True,
-                               files_per_batch=files_per_batch)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-    return spark.read.parquet(table_path)
+    finish(start_state_totals(spark, source_dir, table_path, checkpoint_dir, files_per_batch=files_per_batch))
+    return read_state_totals(spark, table_path)

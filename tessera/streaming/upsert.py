@@ -12,6 +12,8 @@ The merge keeps, per (name, year, gender, state), the row with the greatest
 row changes nothing.  A batch replayed after a failure, or fed again under
 another checkpoint, therefore merges into the same result; progress is
 checkpointed, so a restart resumes without loss.  Readers take, per bucket, the newest version.
+Only those are read by the next batch, and a run removes versions of its own
+that it has replaced.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.plans.name_files import NAME_KEY, STATE_NAMES_DDL, STATE_NAMES_DDL_COLUMNS, latest_versions
+from tessera.streaming.batches import OwnVersions, finish
 from tessera.streaming.state_totals import arriving_rows
 
 # Buckets of the keyed table; a batch rewrites only the buckets it touches, so
@@ -42,16 +45,22 @@ def merge_latest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return latest_versions(rows, NAME_KEY).select(*STATE_NAMES_DDL_COLUMNS)
 
 
-def read_versions(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """Per bucket, the newest version; None if nothing is written yet."""
+def newest_versions(spark: SparkSession, table_path: str) -> dict[int, int]:
+    """The number of the newest version of every bucket."""
     try:
         stored = spark.read.parquet(table_path)
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
-        return None
-    newest = stored.groupBy("bucket").agg(F.max("version").alias("version"))
-    return stored.join(newest, ["bucket", "version"], "left_semi")
+        return {}
+    # Both are names of folders, so no rows are read.
+    return {r.bucket: r.version for r in stored.groupBy("bucket").agg(F.max("version").alias("version")).collect()}
+
+
+def read_versions(spark: SparkSession, table_path: str, versions: dict[int, int]) -> DataFrame | None:
+    """The rows of these versions of these buckets; None if there are none."""
+    paths = [f"{table_path}/bucket={b}/version={v}" for b, v in versions.items()]
+    return spark.read.option("basePath", table_path).parquet(*paths) if paths else None
 
 
 def start_upsert(
@@ -65,19 +74,21 @@ def start_upsert(
 ) -> StreamingQuery:
     """Start the merge query over files arriving in ``source_dir``."""
 
+    own = OwnVersions(spark)
+
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        current = read_versions(spark, table_path)
-        state = None if current is None else current.agg(F.max("version").alias("version"), F.max("buckets").alias("buckets")).first()
-        count = buckets if state is None else state["buckets"]
-        version = 0 if state is None else state["version"] + 1
+        newest = newest_versions(spark, table_path)
+        version = max(newest.values(), default=-1) + 1
+        # The number of buckets is the same in every row.
+        one = read_versions(spark, table_path, dict(list(newest.items())[:1]))
+        count = buckets if one is None else one.select("buckets").first()[0]
         incoming = batch.withColumn("bucket", bucket_of(count))
         for k in NAME_KEY:
             incoming = incoming.where(F.col(k).isNotNull())
         touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
         if not touched:
             return
-        if current is not None:
-            current = current.where(F.col("bucket").isin(touched))
+        current = read_versions(spark, table_path, {b: v for b, v in newest.items() if b in touched})
         merged = merge_latest(current, incoming).withColumn("bucket", bucket_of(count))
         # One writer per touched bucket keeps the file count at one per bucket and version.
         (
@@ -88,6 +99,8 @@ def start_upsert(
             .partitionBy("bucket", "version")
             .parquet(table_path)
         )
+        for bucket in touched:
+            own.add(str(bucket), f"{table_path}/bucket={bucket}/version={version}")
 
     writer = (
         arriving_rows(spark, source_dir, files_per_batch)
@@ -100,19 +113,15 @@ def start_upsert(
 
 def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
     """The keyed table as it stands: the newest version of every bucket; empty before the first arrival."""
-    versions = read_versions(spark, table_path)
-    if versions is None:
+    rows = read_versions(spark, table_path, newest_versions(spark, table_path))
+    if rows is None:
         return spark.createDataFrame([], STATE_NAMES_DDL)
-    return versions.select(*STATE_NAMES_DDL_COLUMNS)
+    return rows.select(*STATE_NAMES_DDL_COLUMNS)
 
 
 def run_upsert(
     spark: SparkSession, source_dir: str, table_path: str, checkpoint_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Merge every file that has arrived, then return the keyed table."""
-    query = start_upsert(spark, source_dir, table_path, checkpoint_dir, available_now=True,
-                         files_per_batch=files_per_batch)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+    finish(start_upsert(spark, source_dir, table_path, checkpoint_dir, files_per_batch=files_per_batch))
     return read_latest(spark, table_path)
