@@ -146,10 +146,9 @@ def fit_linear(features: np.ndarray, target: np.ndarray, penalty: float = 0.3, r
     return weights
 
 
-def fit(labelled: DataFrame, most: int = LABELLED_DOCUMENTS) -> tuple[list[str], np.ndarray]:
-    """Patterns and weights learned from at most ``most`` rows of ``labelled`` (doc_id, text, toxic)."""
-    chosen = labelled.where("toxic IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    sample = stored(chosen.select("text", "toxic"), "labelled-documents")
+def fit(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
+    """Patterns and weights learned from ``labelled`` (text, toxic), a sample that the caller has bounded."""
+    sample = stored(labelled.where("toxic IS NOT NULL").select("text", "toxic"), "labelled-documents")
     patterns = list(dict.fromkeys([w + "$" for w in INSULTS] + mine_patterns(sample)))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +159,7 @@ def fit(labelled: DataFrame, most: int = LABELLED_DOCUMENTS) -> tuple[list[str],
                 [pa.array(rows, pa.list_(pa.int32())), batch.column(1).cast(pa.int32())], ["found", "toxic"]
             )
 
-    rows = sample.mapInArrow(vote, "found array<int>, toxic int").collect()  # at most ``most`` short rows
+    rows = sample.mapInArrow(vote, "found array<int>, toxic int").collect()  # one short row per labelled document
     if not rows:
         weights = np.full(len(patterns) + 1, 2.0)
         weights[-1] = -2.0
