@@ -10,15 +10,19 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+# A tag that never closes ends at the next "<" outside quotes. Every alternative takes what it has read, so that broken
+# pages are read once as well.
 _PARTS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|</?([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<", re.S | re.I
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title)\b.*?(?:</\1\s*+>|\Z)"
+    r"|</?([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^<>\"']|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>?|<[!?][^>]*+>?|[^<]++|<", re.S | re.I
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -27,6 +31,8 @@ INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split()
 )
+# Ancestors that describe a block, counted from the top of the page.
+_DEPTH = 512
 _VOID = frozenset("area base col embed hr input link meta param source track".split())
 # Labelled pages used for fitting, at most.
 LABELLED_PAGES = 2000
@@ -36,6 +42,7 @@ def page_blocks(page: str) -> list[tuple[str, tuple[str, ...]]]:
     """(text, features) of every block with text, in page order; character references decoded."""
     blocks: list[tuple[str, tuple[str, ...]]] = []
     stack: list[tuple[str, frozenset[str]]] = [("", frozenset())]
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     linked, in_link = 0, 0
 
@@ -70,12 +77,17 @@ def page_blocks(page: str) -> list[tuple[str, tuple[str, ...]]]:
         if tag in _VOID:
             continue
         if closing or tag in ("p", "li", "td", "tr", "option", "dd", "dt") and stack[-1][0] == tag:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if depth:
-                del stack[depth:]
+            ended = "" if opened[tag] else tag
+            while ended != tag:
+                ended = stack.pop()[0]
+                opened[ended] -= 1
         if not closing and not part[0].endswith("/>"):
-            names = {w.lower() for m in _NAMES.finditer(part[3]) for w in _WORDS.findall(m[1] or m[2] or m[3] or "")}
-            stack.append((tag, stack[-1][1] | {f"under {tag}"} | {f"named {w}" for w in names}))
+            about = stack[-1][1]
+            if len(stack) <= _DEPTH:
+                names = {w.lower() for m in _NAMES.finditer(part[3]) for w in _WORDS.findall(m[1] or m[2] or m[3] or "")}
+                about = about | {f"under {tag}"} | {f"named {w}" for w in names}
+            stack.append((tag, about))
+            opened[tag] += 1
     close()
     return blocks
 
@@ -158,12 +170,13 @@ def extract_main_text(pages: DataFrame, labelled: DataFrame, most: int = LABELLE
     """page_id, url, text and n_chars of every row of ``pages``.
 
     ``labelled`` holds example pages (html, main_text), of which at most
-    ``most`` are used; without any, every block counts as undecided and the
-    text is empty.  A null page is empty; repeated rows each get their row; an
+    ``most`` are used, always the same ones; without any, every block counts as undecided and the
+    text is empty.  A null page is empty; a tag that never closes ends where the next one begins; repeated rows each get their row; an
     empty table gives no rows; further columns are ignored.
     """
-    examples = labelled.select("html", "main_text").where("html IS NOT NULL AND main_text IS NOT NULL").limit(most)
-    field = fit_field([(r.html, r.main_text) for r in examples.collect()])
+    examples = labelled.select("html", "main_text").where("html IS NOT NULL AND main_text IS NOT NULL")
+    chosen = examples.orderBy(F.xxhash64("html", "main_text"), "html", "main_text").limit(most)
+    field = fit_field([(r.html, r.main_text) for r in chosen.collect()])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,5 +1,9 @@
 """Blocks of odd pages, and a field learned from a few made-up pages."""
 
+import time
+
+import pytest
+
 from tessera.llm.html import extract_main_text, fit_field, page_blocks
 
 
@@ -15,6 +19,20 @@ def test_blocks_of_odd_pages():
     assert len(texts("<div>" * 3000 + "deep" + "<p>x" * 3000)) == 3001
 
 
+def test_tags_that_never_close():
+    assert texts("<div <p>a</p><p class='x' b</p>c <b") == ["a", "c"]
+    assert texts('<p title="a>b">c</p><p title="d>e') == ["c", "e"]
+    assert texts("a<!doctype") == ["a"]
+
+
+@pytest.mark.parametrize("piece", ["<div ", "<a href='", '<p class="x" ', "<!x ", "</p", "<b><i", "<div class=x>", "<script", '<"', "<x a='\""])
+def test_broken_pages_take_linear_time(piece):
+    started = time.process_time()
+    page_blocks(piece * (1_000_000 // len(piece)))
+    page_blocks("<div>" * 100_000 + "</p>" * 100_000 + piece)
+    assert time.process_time() - started < 5
+
+
 def page(i, box):
     lines = [f"Paragraph {j} of page {i}, which goes on." for j in range(i % 4 + 1)]
     body = "".join(f"<p>{x}</p>" for x in lines)
