@@ -1,8 +1,13 @@
 """Planted passages, whole and edited, are found where they are and nowhere else."""
 
 import random
+import time
 
-from tessera.llm.decontaminate import GRAM, _grams, aligned_edits, contaminated
+import numpy as np
+
+from tessera.llm.decontaminate import (
+    EDITED_BYTES, GRAM, PassageIndex, _grams, aligned_edits, contaminated, normal_form,
+)
 
 ITEMS = "item_id bigint, text string"
 
@@ -28,11 +33,67 @@ def test_every_run_has_its_own_hash():
     assert all((grams[i] == grams[0]) == (runs[i] == runs[0]) for i in range(len(runs)))
 
 
+def fewest_edits(passage, text):
+    """Edits to the nearest part of the text, over the whole table."""
+    row = [0] * (len(text) + 1)
+    for i, x in enumerate(passage, 1):
+        last, row = row, [i]
+        for j, y in enumerate(text, 1):
+            row.append(min(last[j - 1] + (x != y), last[j] + 1, row[-1] + 1))
+    return min(row)
+
+
 def test_alignment_counts_edits():
-    assert aligned_edits(b"abcdefgh", b"xxabcdefghyy", 2) == 0
-    assert aligned_edits(b"abcdefgh", b"xabcdXfghyyy", 2) == 1
-    assert aligned_edits(b"abcdefgh", b"xabdefghyyy", 2) == 1
-    assert aligned_edits(b"abcdefgh", b"zzzzzzzzzzzz", 2) == 3
+    rng = random.Random(2)
+    passages, regions = [], []
+    for _ in range(300):
+        passages.append("".join(rng.choices("abc", k=rng.randint(12, 30))))
+        regions.append("xxx" + edited(rng, passages[-1], rng.randint(0, 4)) + "x" * 60)
+    text = np.frombuffer("".join(regions).encode(), np.uint8)
+    begins = np.cumsum([0, *map(len, regions[:-1])])
+    sizes = np.array([*map(len, passages)])
+    joined = np.frombuffer("".join(passages).encode(), np.uint8)
+    got = aligned_edits(joined, np.cumsum(sizes) - sizes, sizes, text, begins, 3)
+    assert got.tolist() == [min(fewest_edits(p, r), 4) for p, r in zip(passages, regions)]
+    assert {0, 1, 2, 3, 4} == set(got.tolist())
+
+
+def test_every_passage_within_the_bound_is_found(spark, corpus):
+    rng = random.Random(8)
+    items = [prose(rng, rng.randint(14, 30)) for _ in range(12)]
+    assert min(map(len, items)) > EDITED_BYTES
+    texts = []
+    for i in range(60):
+        item = items[i % 12]
+        texts.append(f"{prose(rng, i % 7)} {edited(rng, item, i // 12 * len(item) // 50)} {prose(rng, i % 5)}")
+    want = set()
+    for d, text in enumerate(map(normal_form, texts)):
+        for i, item in enumerate(map(normal_form, items)):
+            if fewest_edits(item, text) <= min(int(0.07 * len(item)), len(item) // GRAM - 1):
+                want.add((d, i))
+    rows = spark.createDataFrame(list(enumerate(items)), ITEMS)
+    for size in (1 << 20, 500):
+        got = contaminated(corpus(texts), rows, block_bytes=size).collect()
+        assert {(r.doc_id, r.item_id) for r in got} == want
+        assert len(got) == len(want) > 20
+
+
+def test_short_passages_count_where_they_stand_alone(spark, corpus):
+    items = spark.createDataFrame([(1, "Who wrote it?"), (2, "blue whale"), (3, "столица Перу"), (4, "no")], ITEMS)
+    texts = ["He asked:  \"WHO wrote it?\" No.", "A blue whales blue  whale", "two blue whales", "(столица перу)", "столица перуанцев", "no"]
+    got = contaminated(corpus(texts), items).collect()
+    assert {(r.doc_id, r.item_id, r.edits) for r in got} == {(0, 1, 0), (1, 2, 0), (3, 3, 0)}
+
+
+def test_passages_with_one_opening_do_not_stall():
+    rng = random.Random(5)
+    questions = [f"which of the following statements best describes {prose(rng, 14)[:60]}?" for _ in range(1000)]
+    index = PassageIndex([(i, normal_form(q)) for i, q in enumerate(questions)], 0.07)
+    text = " ".join(questions[:50] + [f"which of the following statements best describes {prose(rng, 14)[:60]}?" for _ in range(50)])
+    started = time.process_time()
+    found = {item for item, _, _ in index.search(normal_form(text))}
+    assert time.process_time() - started < 3
+    assert found == set(range(50))
 
 
 def test_planted_passages_are_found(spark, corpus):
