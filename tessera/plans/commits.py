@@ -9,7 +9,7 @@ of hot authors if not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import utc_date
@@ -171,3 +171,32 @@ SELECT month, language, false AS is_total, count(*) AS n_commits, count(DISTINCT
 UNION ALL
 SELECT month, NULL, true, count(*), count(DISTINCT author), CAST(sum(lines) AS BIGINT) FROM j GROUP BY month
 """
+
+
+def author_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Of the authors who first committed in a month, how many have a commit in each later month.
+
+    Commits are reduced to one row per author and month before anything else,
+    so a merge bot weighs no more than other authors.
+    """
+    month = F.trunc(utc_date(F.col("committed_at")), "month").alias("month")
+    active = read_table(spark, root, "commits").where("committed_at IS NOT NULL").select("author", month).distinct()
+    cohort = F.min("month").over(Window.partitionBy("author"))
+    since = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    kept = active.withColumn("cohort", cohort).groupBy("cohort", since.alias("months_since")).agg(
+        F.count("*").alias("n_authors")
+    )
+    # Every author of a cohort is there in its first month.
+    size = F.max("n_authors").over(Window.partitionBy("cohort"))
+    return kept.withColumn("share", F.col("n_authors") / size)
+
+
+AUTHOR_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT author, CAST(date_trunc('month', committed_at) AS DATE) AS month FROM commits
+           WHERE committed_at IS NOT NULL),
+     f AS (SELECT author, min(month) AS cohort FROM a GROUP BY author),
+     n AS (SELECT cohort, count(*) AS size FROM f GROUP BY cohort)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, count(*) AS n_authors,
+       count(*) / size AS share
+FROM a JOIN f ON a.author IS NOT DISTINCT FROM f.author JOIN n USING (cohort) GROUP BY cohort, months_since, size
+"""

@@ -119,3 +119,40 @@ SELECT coalesce(r.name, n.name) AS name, CAST(coalesce(r.year, n.year) AS BIGINT
 FROM (SELECT *, 1 AS found FROM r) r FULL JOIN (SELECT *, 1 AS found FROM n) n
   ON r.name IS NOT DISTINCT FROM n.name AND r.year IS NOT DISTINCT FROM n.year AND r.gender IS NOT DISTINCT FROM n.gender
 """
+
+
+def births_as_published(spark: SparkSession, root: str) -> DataFrame:
+    """Births per region and year as they were known at the end of each year in which rows of them arrived.
+
+    A correction adds its difference to the version it replaces, so every
+    figure is a running sum of differences and no row is counted again for
+    later years.  ``change`` is the difference to the figure known before.
+    """
+    key = ["name", "year", "gender", "state"]
+    rows = read_table(spark, root, "state_names").select("id", *key, "count", "loaded_at").dropna(subset=key)
+    versions = rows.groupBy(*key, F.year(utc_date(F.col("loaded_at"))).alias("known_in")).agg(
+        F.max_by("count", time_id_order(F.col("loaded_at"), F.col("id"))).alias("count")
+    )
+    replaced = F.lag("count").over(Window.partitionBy(*key).orderBy("known_in"))
+    known = F.col("count").isNotNull().cast("int") - replaced.isNotNull().cast("int")
+    added = versions.select(
+        "state", "year", "known_in", known.alias("known"),
+        (F.coalesce("count", F.lit(0)) - F.coalesce(replaced, F.lit(0))).cast("bigint").alias("births"),
+    ).groupBy("state", "year", "known_in").agg(F.sum("known").alias("known"), F.sum("births").alias("births"))
+    so_far = Window.partitionBy("state", "year").orderBy("known_in")
+    published = added.withColumn("births", F.when(F.sum("known").over(so_far) > 0, F.sum("births").over(so_far)))
+    change = F.col("births") - F.lag("births").over(so_far)
+    return published.select("state", "year", "known_in", "births", change.alias("change"))
+
+
+BIRTHS_AS_PUBLISHED_SQL = """
+WITH s AS (SELECT DISTINCT id, name, year, gender, state, count, loaded_at, CAST(year(loaded_at) AS INTEGER) AS arrived
+           FROM state_names WHERE name IS NOT NULL AND year IS NOT NULL AND gender IS NOT NULL AND state IS NOT NULL),
+     y AS (SELECT DISTINCT state, year, arrived AS known_in FROM s),
+     v AS (SELECT y.state, y.year, y.known_in, s.count FROM y JOIN s ON s.state = y.state AND s.year = y.year
+             AND s.arrived <= y.known_in
+           QUALIFY row_number() OVER (PARTITION BY y.state, y.year, y.known_in, s.name, s.gender
+                                      ORDER BY s.loaded_at DESC, s.id DESC) = 1),
+     b AS (SELECT state, year, known_in, CAST(sum(count) AS BIGINT) AS births FROM v GROUP BY ALL)
+SELECT *, births - lag(births) OVER (PARTITION BY state, year ORDER BY known_in) AS change FROM b
+"""

@@ -11,7 +11,7 @@ import os
 import pytest
 
 from tessera.ml import animals as animal_ml
-from tessera.plans import commits, events, ints, name_files, name_history, names, orders, passengers, payroll
+from tessera.plans import commits, events, ints, name_files, name_history, name_similarity, names, orders, passengers, payroll
 
 from .conftest import ODD, SF, assert_same_rows, duck
 
@@ -35,6 +35,10 @@ CASES = [
     (name_history.late_deliveries_by_state, name_history.LATE_DELIVERIES_BY_STATE_SQL, False),
     (name_history.state_names_history, name_history.STATE_NAMES_HISTORY_SQL, False),
     (name_history.reconcile_name_counts, name_history.RECONCILE_NAME_COUNTS_SQL, False),
+    (name_history.births_as_published, name_history.BIRTHS_AS_PUBLISHED_SQL, False),
+    (name_similarity.name_spelling_variants, name_similarity.NAME_SPELLING_VARIANTS_SQL, False),
+    (name_similarity.region_name_similarity, name_similarity.REGION_NAME_SIMILARITY_SQL, False),
+    (commits.author_retention, commits.AUTHOR_RETENTION_SQL, False),
     (name_files.name_records_filter, name_files.NAME_RECORDS_FILTER_SQL, False),
     (name_files.validate_state_names, name_files.VALIDATE_STATE_NAMES_SQL, False),
     (name_files.current_state_names, name_files.CURRENT_STATE_NAMES_SQL, False),
