@@ -88,9 +88,10 @@ def _digest(docs: DataFrame, window: int) -> DataFrame:
                 data = data.as_py() or b""
                 hashes = _word_hashes(data)
                 found = [_anchors(part, window)[1] for _, part in _slices(hashes, _anchor_words(window))]
-                kept = hashlib.sha256()
-                for i, words in enumerate(word_blocks(data)):
-                    kept.update((b" " if i and words else b"") + b" ".join(words))
+                kept, between = hashlib.sha256(), b""
+                for words in filter(None, word_blocks(data)):
+                    kept.update(between + b" ".join(words))
+                    between = b" "
                 rows.append((
                     len(hashes), xxhash.xxh64_intdigest(hashes.tobytes()) - (1 << 63), kept.hexdigest(),
                     np.unique(np.concatenate(found)).view(np.int64) if found else [],

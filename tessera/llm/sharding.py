@@ -65,7 +65,12 @@ def balanced_shards(items: DataFrame, shards: int = SHARDS) -> DataFrame:
     together, a null link stands alone.  A group that no shard has room
     for fills the emptiest shards first.  ``slot`` numbers the rows of a shard from 0 without
     gaps.  Repeated rows are placed once each; an empty table gives no rows.
+    Further columns are kept whatever their names, but for ``shard`` and
+    ``slot``, which give way to the new ones.
     """
+    given = [c for c in items.columns if c.lower() not in ("shard", "slot")]
+    others = [c for c in given if c not in ("doc_id", "link")]
+    items = items.select("doc_id", "link", (F.struct(*(F.col(f"`{c}`") for c in others)) if others else F.lit(0)).alias("others"))
     columns = items.columns
     rows = stored(items.withColumn("home", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")), "items-to-shard")
     total = rows.count()
@@ -131,7 +136,8 @@ def balanced_shards(items: DataFrame, shards: int = SHARDS) -> DataFrame:
     loose = rows.join(groups.select("link"), "link", "left_anti")
     loose = numbered(stored(loose, "loose-items"), [], "place")
     placed.append(loose.select(*columns, _by_bounds(F.col("place"), room).alias("shard")))
-    return numbered(stored(reduce(DataFrame.union, placed), "sharded-items"), ["shard"], "slot")
+    sharded = numbered(stored(reduce(DataFrame.union, placed), "sharded-items"), ["shard"], "slot")
+    return sharded.select(*((F.col("others")[c] if c in others else F.col(c)).alias(c) for c in given), "shard", "slot")
 
 
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:

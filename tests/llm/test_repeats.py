@@ -48,5 +48,18 @@ def test_rows_with_one_doc_id_keep_their_words(corpus):
     assert sorted((r.doc_id, r.n_removed) for r in got) == [(3, 0), (3, 0), (4, 100)]
 
 
+def test_very_long_texts_and_white_space(corpus):
+    rng = random.Random(6)
+    passage = " ".join(str(rng.random()) for _ in range(60))
+    long = " ".join(map(str, range(300_000)))  # more words and bytes than are read at a time
+    space = " \n" * (1 << 20)
+    rows = [(1, space + "a b" + space + "c"), (2, space), (3, passage), (4, f"{long} {passage}{space}end"), (5, space + long)]
+    got = remove_repeats(corpus(rows)).collect()
+    want = {1: (3, 0, "a b c"), 2: (0, 0, ""), 3: (60, 0, passage), 4: (300_061, 60, f"{long} end"), 5: (300_000, 300_000, "")}
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in got} == {
+        i: (n, gone, hashlib.sha256(kept.encode()).hexdigest()) for i, (n, gone, kept) in want.items()
+    }
+
+
 def test_an_empty_table_gives_no_rows(corpus):
     assert remove_repeats(corpus([])).count() == 0

@@ -44,6 +44,17 @@ def test_only_groups_and_odd_tables(spark):
     assert balanced_shards(spark.createDataFrame([], schema), 16).count() == 0
 
 
+def test_further_columns_are_kept_whatever_their_names(spark):
+    schema = "home string, doc_id bigint, place int, link string, size int, Shard string, `a.b` int, votes int, slot int"
+    rows = [(f"h{i}", i, i, str(i // 3), None, "old", 2 * i, 1, 7) for i in range(90)] + [("x", 99, 1, "large", 1, "", 1, 1, 1)] * 40
+    got = balanced_shards(spark.createDataFrame(rows, schema), 8)
+    assert got.columns == ["home", "doc_id", "place", "link", "size", "a.b", "votes", "shard", "slot"]
+    got = got.collect()
+    assert Counter(r[:7] for r in got) == Counter((*r[:5], *r[6:8]) for r in rows)
+    counts = Counter(r.shard for r in got)
+    assert set(counts) == set(range(8)) and max(counts.values()) - min(counts.values()) <= 1
+
+
 def test_a_large_group_among_many_pairs_stays_whole(spark):
     rows = [(i, f"pair {i // 2}") for i in range(1080)] + [(i, None) for i in range(1080, 1520)]
     rows += [(2000 + i, "large") for i in range(80)]  # a shard holds 100
