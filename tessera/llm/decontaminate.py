@@ -143,12 +143,15 @@ class PassageIndex:
         entry = np.repeat(self.first[known] - np.append(0, np.cumsum(count)[:-1]), count) + np.arange(count.sum())
         item, diagonal = self.item[entry], np.repeat(at, count) - self.place[entry]
         band = (diagonal + size) // (self.edits[item] + 1)
+        # A passage longer than the text begins so far before it that its bands are negative.
+        lowest = int(self.sizes.max()) + 1
+        width = 2 * size + lowest + 1
+        keys = item * width + band + lowest
         # Each match counts in its own band and the one before: any run of edits + 1 diagonals lies in one pair.
-        width = 2 * size + 4096
-        keys, counts = np.unique(np.concatenate((item * width + band, item * width + band - 1)), return_counts=True)
+        keys, counts = np.unique(np.concatenate((keys, keys - 1)), return_counts=True)
         enough = counts >= self.needed[keys // width]
         item, band = np.divmod(keys[enough], width)
-        return item, band * (self.edits[item] + 1) - size - self.edits[item], counts[enough]
+        return item, (band - lowest) * (self.edits[item] + 1) - size - self.edits[item], counts[enough]
 
     def _verified(
         self, data: bytes, items: np.ndarray, begins: np.ndarray, counts: np.ndarray

@@ -78,6 +78,16 @@ def test_every_passage_within_the_bound_is_found(spark, corpus):
         assert len(got) == len(want) > 20
 
 
+def test_texts_shorter_than_the_passages():
+    rng = random.Random(9)
+    # The texts hold the ends of long passages, which lie far before the beginning of the text.
+    items = [normal_form(prose(rng, words)) for words in (20, 30, 2000, 2500)]
+    index = PassageIndex(list(enumerate(items)), 0.07)
+    for text in (items[2][-300:], items[3][-150:] + items[2][-150:], items[3][-9000:]):
+        assert list(index.search(text)) == []
+    assert [found[:2] for found in index.search(items[2][-200:] + items[1])] == [(1, 0)]
+
+
 def test_short_passages_count_where_they_stand_alone(spark, corpus):
     items = spark.createDataFrame([(1, "Who wrote it?"), (2, "blue whale"), (3, "столица Перу"), (4, "no")], ITEMS)
     texts = ["He asked:  \"WHO wrote it?\" No.", "A blue whales blue  whale", "two blue whales", "(столица перу)", "столица перуанцев", "no"]
