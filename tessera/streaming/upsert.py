@@ -18,6 +18,8 @@ that it has replaced.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,8 @@ from tessera.streaming.state_totals import arriving_rows
 # Buckets of the keyed table; a batch rewrites only the buckets it touches, so
 # large tables fed by small batches want many buckets.
 DEFAULT_BUCKETS = 16
+# Rows that one task sorts and writes; a larger bucket is written by several tasks, each its own file.
+FILE_ROWS = 500_000
 
 
 def bucket_of(buckets: int):
@@ -85,14 +89,18 @@ def start_upsert(
         incoming = batch.withColumn("bucket", bucket_of(count))
         for k in NAME_KEY:
             incoming = incoming.where(F.col(k).isNotNull())
-        touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
+        arrived = {r.bucket: r["count"] for r in incoming.groupBy("bucket").count().collect()}
+        touched = list(arrived)
         if not touched:
             return
         current = read_versions(spark, table_path, {b: v for b, v in newest.items() if b in touched})
+        # Rows of the largest bucket, unless arrivals replace some; those in the table are counted from its file footers.
+        before = {} if current is None else {r.bucket: r["count"] for r in current.groupBy("bucket").count().collect()}
+        files = math.ceil(max(n + before.get(b, 0) for b, n in arrived.items()) / FILE_ROWS)
         merged = merge_latest(current, incoming).withColumn("bucket", bucket_of(count))
-        # One writer per touched bucket keeps the file count at one per bucket and version.
+        file = F.pmod(F.xxhash64(F.lit("file"), *NAME_KEY), F.lit(files))
         (
-            merged.repartition("bucket")
+            merged.repartition(2 * len(touched) * files, "bucket", file)
             .withColumns({"version": F.lit(version), "buckets": F.lit(count)})
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

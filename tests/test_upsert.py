@@ -4,6 +4,7 @@ import datetime as dt
 
 from tessera.plans.name_files import national_csv_to_json
 from tessera.sources.files import write_delimited
+from tessera.streaming import upsert
 from tessera.streaming.state_totals import read_state_totals, run_state_totals
 from tessera.streaming.upsert import read_latest, run_upsert, start_upsert
 
@@ -38,6 +39,17 @@ def test_no_arrivals_give_an_empty_table(spark, tmp_path):
     assert run_state_totals(spark, f"{tmp_path}/none", f"{tmp_path}/totals", f"{tmp_path}/c2").count() == 0
 
 
+def test_large_buckets_are_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "FILE_ROWS", 50)
+    names = [f"n{i}" for i in range(400)]
+    for part, data in (("a", rows(0, names, 5, 1)), ("b", rows(1000, names[:300], 9, 2))):
+        spark.createDataFrame(data, SCHEMA).write.parquet(f"{tmp_path}/{part}")
+        start_upsert(spark, f"{tmp_path}/{part}", f"{tmp_path}/table", f"{tmp_path}/c{part}", buckets=1).awaitTermination()
+    assert counts(read_latest(spark, f"{tmp_path}/table")) == {n: 9 if i < 300 else 5 for i, n in enumerate(names)}
+    files = list((tmp_path / "table" / "bucket=0" / "version=1").glob("*.parquet"))
+    assert len(files) > 3 and max(spark.read.parquet(str(f)).count() for f in files) < 200
+
+
 def test_replaced_versions_are_removed(spark, tmp_path):
     for i in range(5):
         spark.createDataFrame(rows(100 * i, ["a", "b"], i, 1 + i), SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
