@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,6 +86,8 @@ UNION ALL SELECT 'year', o_year, count(DISTINCT o_orderkey), count(*), sum(reven
 
 # Orders that must hold two parts together.
 MIN_ORDERS = 2
+# Order lines whose pairs one task makes and counts.
+PAIRING_ROWS = 250_000
 
 
 def pairs_bought_together(lines: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame:
@@ -98,7 +101,9 @@ def pairs_bought_together(lines: DataFrame, min_orders: int = MIN_ORDERS) -> Dat
     baskets = lines.sparkSession.read.parquet(path)
     size = baskets.select("basket").distinct().count()
     often = baskets.groupBy("part").agg(F.count("*").alias("n")).where(F.col("n") >= min_orders)
-    held = baskets.join(often, "part")
+    # Pairs are many more than the lines they come from, so tasks are sized by lines, not left to be merged by their bytes.
+    tasks = max(math.ceil(baskets.count() / PAIRING_ROWS), lines.sparkSession.sparkContext.defaultParallelism)
+    held = baskets.join(often, "part").repartition(tasks, "basket")
     a, b = (held.select("basket", F.col("part").alias(f"part_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
     pairs = a.join(b, "basket").where("part_a < part_b").groupBy("part_a", "part_b", "n_a", "n_b").agg(F.count("*").alias("n_orders"))
     lift = F.col("n_orders") * F.lit(float(size)) / (F.col("n_a") * F.col("n_b"))
