@@ -5,7 +5,11 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+
+from tessera.ml import parts
 from tessera.ml.parts import fit_factors, measured_rank, parts_for_customers, purchases, suggest_parts
+from tessera.plans import orders
 from tessera.plans.orders import joined_orders, pairs_bought_together, store_by_order
 
 from .conftest import SMALL
@@ -41,6 +45,14 @@ def test_pairs_match_counts_over_all_orders(spark):
     assert pairs_bought_together(spark.createDataFrame([], LINES), 2).count() == 0
 
 
+def test_pairs_are_made_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(orders, "PAIRING_ROWS", 20)
+    lines = spark.createDataFrame([(i // 4, i % 4, 1.0, 0.0) for i in range(2000)], LINES)
+    pairs = pairs_bought_together(lines)
+    assert pairs.count() == 6 and {r.n_orders for r in pairs.collect()} == {500}
+    assert ", 100), REPARTITION_BY_NUM" in plan_text(pairs)
+
+
 def test_suggestions_follow_the_taste_of_a_group(spark):
     rng = random.Random(2)
     # Made-up customers of two groups that buy from different halves of the parts; one buys nearly all of its half.
@@ -56,6 +68,23 @@ def test_suggestions_follow_the_taste_of_a_group(spark):
     assert sum(right) > 0.95 * len(right)
 
 
+def test_suggestions_are_the_best_of_all_parts(spark, monkeypatch):
+    monkeypatch.setattr(parts, "BLOCK_PARTS", 700)
+    rng = random.Random(5)
+    rows = [(c, p, 1) for c in range(50) for p in rng.sample(range(2000), 40)] + [(60, p, 1) for p in range(1996)]
+    bought = spark.createDataFrame(rows, "customer bigint, part bigint, times bigint")
+    model = fit_factors(bought, rank=3, rounds=2)
+    tastes = {r.id: np.array(r.features) for r in model.userFactors.collect()}
+    features = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    had, found = {r[:2] for r in rows}, {}
+    for r in suggest_parts(model, bought, 6).collect():
+        found.setdefault(r.customer, {})[r.position] = r
+    for customer, taste in tastes.items():
+        scores = sorted((float(taste @ f) for part, f in features.items() if (customer, part) not in had), reverse=True)[:6]
+        assert np.allclose([found[customer][i + 1].score for i in range(len(scores))], scores, atol=1e-5)
+        assert len(found[customer]) == len(scores) and not {(customer, r.part) for r in found[customer].values()} & had
+
+
 def test_suggestions_for_the_tables(spark):
     rows = parts_for_customers(spark, SMALL).collect()
     bought = purchases(spark.read.parquet(f"{SMALL}/orders.parquet"), spark.read.parquet(f"{SMALL}/lineitem.parquet")).collect()
