@@ -39,3 +39,25 @@ def test_survival_forest_grows_its_lower_levels_beside_each_other():
     model = survival_pipeline(FOREST_RECIPE).getStages()[-1]
     assert isinstance(model, forest.DeepForestClassifier)
     assert (model.getOrDefault("numTrees"), model.getOrDefault("maxDepth")) == (200, 20)
+
+
+def _points(spark, count: int):
+    x = F.pmod(F.xxhash64("id"), F.lit(1000)) / 1000
+    return spark.range(0, count, 1, 2).select(array_to_vector(F.array(x)).alias("features"), (x > 0.5).cast("int").alias("label"))
+
+
+def test_trees_of_a_small_table_grow_from_shared_copies_of_its_rows(spark):
+    """One copy of the rows per tree made the exchange as many times larger as there are trees."""
+    rows = _points(spark, 100).select(F.col("features").alias("vector"), "label", F.monotonically_increasing_id().alias("row"))
+    packets = forest._packets(rows, None, np.linspace(0, 1, forest.BINS - 1)[:, None], 9).collect()
+    copies = -(-9 // forest.SHARED_TREES)
+    assert len({p.tree for p in packets}) == copies < 9
+    assert sum(len(p.codes) for p in packets) == copies * 100 * 2
+
+
+def test_whole_trees_of_a_small_table_stay_out_of_the_driver(spark, monkeypatch):
+    monkeypatch.delattr(forest, "RandomForestClassifier")
+    rows = _points(spark, 300)
+    model = forest.DeepForestClassifier(numTrees=5, maxDepth=20, seed=3).fit(rows)
+    assert model.upper is None and model.branches.count() == 5
+    assert model.transform(rows).where("prediction = label").count() >= 295
