@@ -1,6 +1,10 @@
 """Forests of deep trees: branches that grow apart from each other, and what a task has to exchange."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
+from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -61,3 +65,29 @@ def test_whole_trees_of_a_small_table_stay_out_of_the_driver(spark, monkeypatch)
     model = forest.DeepForestClassifier(numTrees=5, maxDepth=20, seed=3).fit(rows)
     assert model.upper is None and model.branches.count() == 5
     assert model.transform(rows).where("prediction = label").count() >= 295
+
+
+def test_small_forests_have_no_more_tasks_than_packets(spark):
+    """The driver keeps a record of every task, also of empty ones."""
+    model = forest.DeepForestClassifier(numTrees=9, maxDepth=3, seed=3).fit(_points(spark, 300))
+    assert model.branches.count() == 9
+    assert model.branches.rdd.getNumPartitions() == -(-9 // forest.SHARED_TREES)
+
+
+def test_component_fits_of_several_threads_take_turns(spark, monkeypatch):
+    """Decompositions at the same time share state in the driver and could fail to converge."""
+    from tessera.ml.passengers import FOREST_RECIPE, survival_pipeline
+
+    running, counts = [], []
+
+    def fit(self, dataset):
+        running.append(dataset)
+        counts.append(len(running))
+        time.sleep(0.05)
+        running.pop()
+
+    monkeypatch.setattr(PCA, "_fit", fit)
+    stage = next(s for s in survival_pipeline(FOREST_RECIPE).getStages() if isinstance(s, PCA))
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(stage._fit, range(4)))
+    assert counts == [1, 1, 1, 1]
